@@ -28,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) == 0 and hasattr(v, "item"):
+        return _norm(v.item())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
