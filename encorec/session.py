@@ -61,4 +61,7 @@ def reliable(df: DataFrame) -> DataFrame:
     grow with every step; a lost executor then re-reads the files instead of recomputing.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
