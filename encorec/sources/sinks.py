@@ -23,9 +23,14 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
-    """Write ``df`` as a new complete version of the output at ``path``; return its folder."""
-    version = f"{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def publish(df: DataFrame, path: str, fmt: str = "parquet", tag: str | None = None, **options: str) -> str:
+    """Write ``df`` as a new complete version of the output at ``path``; return its folder.
+
+    Versions are named by time, or by ``tag`` when given (streaming jobs tag them with the
+    micro-batch id, so the newest committed version also tells which batch it holds).
+    """
+    stamp = tag if tag is not None else f"{int(time.time() * 1000):015d}"
+    version = f"{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(target)
     return target
@@ -47,6 +52,14 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{max(names)}"
 
 
+def version_tag(version: str | None) -> str | None:
+    """The tag (or time stamp) a version folder was published with."""
+    if version is None:
+        return None
+    name = version.rstrip("/").rsplit("/", 1)[-1]
+    return name[len(_PREFIX):].rsplit("-", 1)[0]
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options: str) -> DataFrame:
     """Read the newest committed version written by :func:`publish`."""
     version = latest_version(spark, path)
