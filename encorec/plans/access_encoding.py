@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from encorec.operators import encoders as enc
 from encorec.operators import ranking
+from encorec.operators import svd
 from encorec.operators.evaluation import roc_auc as auc_op
 from encorec.operators.relational import broadcast_if_small, unpivot_columns
 from encorec.operators.requests import (as_text_columns, cross_pairs, crossed_columns, one_row_per_request,
@@ -312,3 +313,29 @@ c AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PR
 SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc,
        sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg FROM c
 """
+
+
+# ------------------------------------------------------------------ singular-vector scores
+
+SVD_PAIR = ("resource", "role_deptname")
+
+
+def svd_pair_encode(spark: SparkSession, base_dir: str, col1: str = SVD_PAIR[0], col2: str = SVD_PAIR[1]) -> DataFrame:
+    """Score of each request's col1 value by the top singular direction of its TF-IDF
+    weighted co-occurrence with col2, over training and scoring requests together."""
+    both = load_requests(spark, base_dir)
+    res = svd.pair_scores(both, [(col1, col2)])
+    return svd.join_scores(both, ["request_id", "split"], [(col1, col2)], res.scores).select(
+        "request_id", "split", "score")
+
+
+def ordered_pairs(features: list[str] = ACCESS_FEATURES) -> list[tuple[str, str]]:
+    return [(a, b) for a in features for b in features if a != b]
+
+
+def svd_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Singular-direction scores for all 56 ordered feature pairs, joined to every request."""
+    both = load_requests(spark, base_dir)
+    pairs = ordered_pairs()
+    res = svd.pair_scores(both, pairs)
+    return svd.join_scores(both, ["request_id", "split"], pairs, res.scores)
