@@ -285,3 +285,21 @@ d AS (SELECT q.query_title, m2.movie_id AS y, m2.title AS similar_title, coalesc
 r AS (SELECT *, row_number() OVER (PARTITION BY query_title ORDER BY round(score, 9) DESC, y) AS rank FROM d)
 SELECT query_title, CAST(rank AS INTEGER) AS rank, y AS similar_movie_id, similar_title, score FROM r WHERE rank <= 10
 """
+
+
+def metadata_similar_by_title(spark: SparkSession, base_dir: str, titles: DataFrame | None = None) -> DataFrame:
+    """Ten most similar movies by metadata (keywords, cast, director, genres) for each title of
+    a query list (default: the titles of the 50 most-voted movies with credits). Titles
+    resolve to the lowest movie_id among movies with credits; query items are picked before
+    the term join."""
+    parsed = _parsed_metadata(spark, base_dir).select("movie_id", "title", "vote_count")
+    titles = titles if titles is not None else query_titles(parsed)
+    index = catalog.title_index(parsed)
+    q = titles.join(index, "title").select(F.col("title").alias("query_title"), "movie_id")
+    vectors = metadata_unit_vectors(spark, base_dir)
+    left = vectors.join(q.select("movie_id").distinct(), "movie_id", "left_semi")
+    pairs = sim.pair_scores(vectors, "movie_id", left=left)
+    ranked = _recommendations(pairs, parsed.select("movie_id"), q.select("movie_id"))
+    names = parsed.select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("similar_title"))
+    return (q.join(ranked, "movie_id").join(names, "similar_movie_id")
+            .select("query_title", "rank", "similar_movie_id", "similar_title", "score"))

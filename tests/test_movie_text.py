@@ -165,3 +165,15 @@ def test_approx_neighbours_are_valid(spark, sf_dir):
     assert (approx.movie_id != approx.similar_movie_id).all()
     assert approx.groupby("movie_id").size().eq(10).all()
     assert not math.isnan(approx.score.sum())
+
+
+def test_metadata_lookup_agrees_with_all_movie_lists(spark, sf_dir):
+    by_title = mt.metadata_similar_by_title(spark, sf_dir).toPandas()
+    every = mt.metadata_recommendations(spark, sf_dir).toPandas()
+    index = mt.catalog.title_index(read_table(spark, sf_dir, "movies").join(
+        read_table(spark, sf_dir, "credits").select("movie_id"), "movie_id")).toPandas().set_index("title")
+    assert len(by_title) > 0
+    for title, g in by_title.groupby("query_title"):
+        mid = index.loc[title, "movie_id"]
+        want = every[every.movie_id == mid].sort_values("rank")
+        assert list(g.sort_values("rank").similar_movie_id) == list(want.similar_movie_id)
