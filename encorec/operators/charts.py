@@ -25,16 +25,19 @@ def weighted_rating_chart(movies: DataFrame, k: int = 10, quantile: float = 0.9,
                           avg_col: str = "vote_average") -> DataFrame:
     """Top ``k`` items by weighted rating among those with a vote count of at least the quantile.
 
-    C and m are taken over all items before filtering; the one-row constants are broadcast
-    to the rows, and the top-k is a take-ordered, so the only data-sized work is one scan and
-    one global aggregate.
+    C and m are taken over all items before filtering by one global aggregate (two scalars to
+    the driver); the filter and score then use them as literals, and the top-k is a
+    take-ordered, so the data-sized work is two scans and no shuffle of rows.
     """
-    consts = F.broadcast(vote_constants(movies, quantile, count_col, avg_col).select("c", "m"))
+    consts = vote_constants(movies, quantile, count_col, avg_col).first()
+    if consts.m is None:
+        return movies.sparkSession.createDataFrame(
+            [], f"rank int, {id_col} bigint, {title_col} string, {count_col} bigint, {avg_col} double, score double")
+    c, m = F.lit(consts.c), F.lit(consts.m)
     scored = (
         movies.select(id_col, title_col, count_col, avg_col)
-        .crossJoin(consts)
-        .filter(F.col(count_col) >= F.col("m"))
-        .withColumn("score", weighted_rating(F.col(count_col), F.col(avg_col), F.col("m"), F.col("c")))
+        .filter(F.col(count_col) >= m)
+        .withColumn("score", weighted_rating(F.col(count_col), F.col(avg_col), m, c))
     )
     ranked = top_k(scored, k, [F.round("score", 9).desc(), F.col(id_col).asc()])
     return ranked.select("rank", id_col, title_col, count_col, avg_col, "score")

@@ -46,7 +46,7 @@ def random_label_encode(long_rows: DataFrame, repeats: int = 5, seed: int = 3229
     labels of all repeats ride one join as an array and are exploded afterwards.
     """
     values = long_rows.select("feature", "value").distinct()
-    reps = values.crossJoin(F.broadcast(values.sparkSession.range(repeats).select(F.col("id").cast("int").alias("repeat"))))
+    reps = values.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     reps = reps.withColumn("__vk", F.coalesce(F.col("value"), F.lit("\u0000null")))
     labelled = hash_rank(reps, ["feature", "repeat", "__vk"], seed, ["feature", "repeat"], rank_col="label")
     per_value = labelled.groupBy("feature", "__vk").agg(
@@ -72,6 +72,11 @@ def target_prior(train: DataFrame, label: str = "action") -> DataFrame:
         "prior", safe_ratio(F.col("sum_all"), F.col("n_all")))
 
 
+def _prior(train_long: DataFrame, label: str) -> float | None:
+    """Mean label of the training rows, as one scalar."""
+    return train_long.agg(F.avg(F.col(label).cast("double"))).first()[0]
+
+
 def _blend(n: F.Column, total: F.Column, prior: F.Column, smoothing: tuple[float, float] | None) -> F.Column:
     mean = safe_ratio(total, n)
     if smoothing is None:
@@ -90,8 +95,8 @@ def target_encode(train_long: DataFrame, apply_long: DataFrame, label: str = "ac
     lookup, n = _materialized(target_lookup(train_long.filter(F.col("value").isNotNull()), label))
     # Every long row repeats its training row once per feature, so the mean over the long
     # form equals the mean over the training rows.
-    prior = F.broadcast(train_long.agg(F.avg(F.col(label).cast("double")).alias("__prior")))
-    joined = apply_long.join(broadcast_if_small(lookup, known_rows=n), ["feature", "value"], "left").crossJoin(prior)
+    joined = apply_long.join(broadcast_if_small(lookup, known_rows=n), ["feature", "value"], "left").withColumn(
+        "__prior", F.lit(_prior(train_long, label)))
     enc = F.when(F.col("value").isNull(), F.col("__prior")).otherwise(
         _blend(F.coalesce(F.col("n"), F.lit(0)), F.col("sum_label"), F.col("__prior"), smoothing))
     return joined.withColumn("encoded", enc).drop("n", "sum_label", "__prior")
@@ -113,13 +118,15 @@ def oof_target_encode(train_long: DataFrame, label: str = "action", fold_col: st
         (F.sum("__nf").over(per_value) - F.col("__nf")).alias("__no"),
         (F.sum("__sf").over(per_value) - F.col("__sf")).alias("__so"))
     stats, n = _materialized(stats)
-    folds = train_long.groupBy(fold_col).agg(F.count(F.lit(1)).alias("__fn"), F.sum(label).alias("__fs"))
-    everything = Window.partitionBy()
-    fold_prior = F.broadcast(folds.select(
-        fold_col, safe_ratio(F.sum("__fs").over(everything) - F.col("__fs"),
-                             F.sum("__fn").over(everything) - F.col("__fn")).alias("__fprior")))
+    # Per-fold totals are k scalars; each fold's prior is the mean label of the other folds.
+    folds = {r[fold_col]: (r.n, r.s) for r in train_long.groupBy(fold_col).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("s")).collect()}
+    n_all = sum(v[0] for v in folds.values())
+    s_all = sum(v[1] or 0 for v in folds.values())
+    priors = {f: ((s_all - (s or 0)) / (n_all - cnt) if n_all > cnt else None) for f, (cnt, s) in folds.items()}
+    prior_of = F.create_map(*[x for f, p in priors.items() for x in (F.lit(f), F.lit(p).cast("double"))])
     joined = (train_long.join(broadcast_if_small(stats, known_rows=n), ["feature", "value", fold_col], "left")
-              .join(fold_prior, fold_col))
+              .withColumn("__fprior", prior_of[F.col(fold_col)]))
     enc = F.when(F.col("value").isNull(), F.col("__fprior")).otherwise(
         _blend(F.coalesce(F.col("__no"), F.lit(0)), F.col("__so"), F.col("__fprior"), smoothing))
     return joined.withColumn("encoded", enc).drop("__no", "__so", "__fprior")
@@ -134,13 +141,12 @@ def expanding_mean_encode(train_long: DataFrame, label: str = "action", position
     Running sums are computed per (feature, value, position bucket) and stitched with
     bucket offsets, so a value holding most rows is still spread over many tasks.
     """
-    prior = F.broadcast(train_long.agg(F.avg(F.col(label).cast("double")).alias("__prior")))
+    prior = F.lit(_prior(train_long, label))
     known = train_long.filter(F.col("value").isNotNull()).withColumn("__y", F.col(label).cast("double"))
     sums = prior_sums(known, ["feature", "value"], F.floor(F.col(position_col) / F.lit(rows_per_bucket)),
                       [position_col], ["__y"], count_col="__pc", prefix="__p")
-    sums = sums.crossJoin(prior).withColumn(
-        "encoded", F.when(F.col("__pc") > 0, F.col("__p__y") / F.col("__pc")).otherwise(F.col("__prior")))
-    nulls = train_long.filter(F.col("value").isNull()).crossJoin(prior).withColumn("encoded", F.col("__prior"))
+    sums = sums.withColumn("encoded", F.when(F.col("__pc") > 0, F.col("__p__y") / F.col("__pc")).otherwise(prior))
+    nulls = train_long.filter(F.col("value").isNull()).withColumn("encoded", prior)
     cols = train_long.columns + ["encoded"]
     return sums.select(*cols).unionByName(nulls.select(*cols))
 

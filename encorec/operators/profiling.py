@@ -88,10 +88,10 @@ def value_counts(df: DataFrame, columns: list[str], value_type: str = "bigint")
     lower value with null last. The window runs over distinct values only."""
     long = unpivot_columns(df, [], columns, "feature", "value", value_type)
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.broadcast(df.agg(F.count(F.lit(1)).alias("__total")))
+    total = df.count()
     w = Window.partitionBy("feature").orderBy(F.col("n_rows").desc(), F.col("value").asc_nulls_last())
-    return (counts.crossJoin(total)
-            .withColumn("share", safe_ratio(F.col("n_rows"), F.col("__total")))
+    return (counts
+            .withColumn("share", safe_ratio(F.col("n_rows"), F.lit(total)))
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .select("feature", "value", "n_rows", "share", "rank"))
 

@@ -50,7 +50,7 @@ def popularity_chart(spark: SparkSession, base_dir: str) -> DataFrame:
 def vote_count_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chart's constants: mean vote c, the vote-count cut m, and how many movies pass it."""
     movies = read_table(spark, base_dir, "movies").select("vote_average", "vote_count")
-    consts = charts.vote_constants(movies)
-    qualified = movies.crossJoin(F.broadcast(consts.select("m"))).filter(F.col("vote_count") >= F.col("m"))
-    n_q = qualified.agg(F.count(F.lit(1)).alias("n_qualified"))
-    return consts.crossJoin(n_q).select("c", "m", "n_movies", "n_qualified")
+    consts = charts.vote_constants(movies).first()
+    n_q = movies.filter(F.col("vote_count") >= F.lit(consts.m)).count() if consts.m is not None else 0
+    return spark.createDataFrame([(consts.c, consts.m, consts.n_movies, n_q)],
+                                 "c double, m double, n_movies bigint, n_qualified bigint")

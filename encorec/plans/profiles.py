@@ -93,13 +93,15 @@ def column_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     test = read_table(spark, base_dir, "access_test")
     frames = []
     for name, df in (("access_train", train), ("access_test", test)):
-        n = df.agg(F.count(F.lit(1)).alias("n_rows"))
-        frames.append(prof.distinct_counts(df, df.columns, "bigint").crossJoin(F.broadcast(n))
-                      .select(F.lit(name).alias("table_name"), "column_name", "n_distinct", "n_rows"))
+        n = df.count()
+        frames.append(prof.distinct_counts(df, df.columns, "bigint")
+                      .select(F.lit(name).alias("table_name"), "column_name", "n_distinct",
+                              F.lit(n).cast("bigint").alias("n_rows")))
     both = train.select(*ACCESS_COLUMNS).unionByName(test.select(*ACCESS_COLUMNS))
-    n_both = both.agg(F.count(F.lit(1)).alias("n_rows"))
-    frames.append(prof.distinct_counts(both, ACCESS_COLUMNS, "bigint").crossJoin(F.broadcast(n_both))
-                  .select(F.lit("both").alias("table_name"), "column_name", "n_distinct", "n_rows"))
+    n_both = both.count()
+    frames.append(prof.distinct_counts(both, ACCESS_COLUMNS, "bigint")
+                  .select(F.lit("both").alias("table_name"), "column_name", "n_distinct",
+                          F.lit(n_both).cast("bigint").alias("n_rows")))
     return _union(frames)
 
 

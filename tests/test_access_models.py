@@ -3,7 +3,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from encorec.operators import models as md
 from encorec.plans import access_models as am

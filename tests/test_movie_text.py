@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from encorec.functions.records import CREW_RECORDS, parse_records, record_names
+from encorec.functions.records import CREW_RECORDS, parse_records
 from encorec.functions.text import english_stop_words, tokens
 from encorec.operators import catalog
 from encorec.operators import similarity as sim
