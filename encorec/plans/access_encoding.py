@@ -339,3 +339,56 @@ def svd_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = ordered_pairs()
     res = svd.pair_scores(both, pairs)
     return svd.join_scores(both, ["request_id", "split"], pairs, res.scores)
+
+
+# ------------------------------------------------------------------ ingest
+
+REQUIRED_FEATURES = ["resource", "role_rollup_1", "role_rollup_2", "role_deptname", "role_family", "role_code"]
+
+
+def validate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of raw access requests.
+
+    A row is valid when request_id is present, action is 0 or 1 and the required features are
+    present. Identical repeated rows count once; a request id whose rows differ is
+    quarantined with all its rows. The conflict check groups distinct rows by request id.
+    """
+    cols = raw.columns
+    rows = raw.distinct()
+    copies = rows.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("__versions"))
+    tagged = rows.join(copies, "request_id", "left")
+    reason = (F.when(F.col("request_id").isNull(), F.lit("missing request_id"))
+              .when(F.col("__versions") > 1, F.lit("conflicting copies"))
+              .when(F.col("action").isNull() | ~F.col("action").isin(0, 1), F.lit("invalid action")))
+    for c in REQUIRED_FEATURES:
+        reason = reason.when(F.col(c).isNull(), F.lit(f"missing {c}"))
+    tagged = tagged.withColumn("reason", reason)
+    clean = tagged.filter(F.col("reason").isNull()).select(*cols)
+    bad = tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
+    # Quarantine every delivered row, repeats included, so the counts add up to the input.
+    quarantine = raw.join(bad.select("request_id", "reason").distinct(), "request_id", "left_semi").join(
+        bad.select(*[F.col(c).alias(f"__q_{c}") for c in cols], "reason"),
+        [raw[c].eqNullSafe(F.col(f"__q_{c}")) for c in cols]).select(*[raw[c] for c in cols], "reason")
+    missing_id = raw.filter(F.col("request_id").isNull()).withColumn("reason", F.lit("missing request_id"))
+    return clean, quarantine.unionByName(missing_id)
+
+
+def access_ingest(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Read access_train with its declared schema, validate it, write the clean one-row-per-
+    request table and the quarantine as committed versions, and return the clean table."""
+    from encorec.session import scratch_path
+    clean, quarantine = validate_requests(read_table(spark, base_dir, "access_train"))
+    root = out_path or scratch_path(spark, "access-ingest")
+    publish(quarantine, f"{root}/quarantine")
+    publish(clean, f"{root}/clean")
+    return read_published(spark, f"{root}/clean")
+
+
+ACCESS_INGEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM access_train),
+v AS (SELECT request_id, count(*) AS n FROM d WHERE request_id IS NOT NULL GROUP BY request_id)
+SELECT d.* FROM d JOIN v USING (request_id)
+WHERE v.n = 1 AND d.action IN (0, 1) AND resource IS NOT NULL AND role_rollup_1 IS NOT NULL
+  AND role_rollup_2 IS NOT NULL AND role_deptname IS NOT NULL AND role_family IS NOT NULL AND role_code IS NOT NULL
+"""
