@@ -77,3 +77,23 @@ def test_cv_report_shape(spark, small_dir):
 def test_importances_sum_to_100():
     rows = md.importance_table([0.5, 0.0, 1.5], ["b", "a", "c"])
     assert rows == [(1, "c", 75.0), (2, "b", 25.0), (3, "a", 0.0)]
+
+
+def test_stream_scoring_equals_batch_and_survives_rerun(spark, small_dir, tmp_path):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from encorec.plans import access_jobs as aj
+    from encorec.plans.access_encoding import load_requests
+    from encorec.sources import read_published
+
+    work = str(tmp_path / "scoring")
+    first = {r.id: r.action for r in aj.access_stream_scoring(spark, small_dir, work).collect()}
+    again = aj.access_stream_scoring(spark, small_dir, work).collect()
+    assert len(again) == len(first) == read_table(spark, small_dir, "access_test").count()
+    freq = read_published(spark, f"{work}/lookups/frequency")
+    stats = read_published(spark, f"{work}/lookups/target")
+    prior = read_published(spark, f"{work}/lookups/prior").first().prior
+    model = RandomForestClassificationModel.load(f"{work}/model")
+    test = load_requests(spark, small_dir).filter("split = 'test'").withColumnRenamed("request_id", "id")
+    batch = md.positive_probability(model.transform(am.ft_features(test, freq, stats, prior)), "p").collect()
+    assert all(abs(first[r.id] - r.p) < 1e-12 for r in batch)
