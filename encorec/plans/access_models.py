@@ -125,10 +125,10 @@ def model_cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> Data
                     .select("request_id", "action", "fold", "features"))
     rows = md.cross_validate(
         lambda j: (md.random_forest(), data.filter(F.col("fold") != j), data.filter(F.col("fold") == j)), data, k=k)
-    return _cv_frame(spark, rows, sample_std=True)
+    return cv_frame(spark, rows, sample_std=True)
 
 
-def _cv_frame(spark: SparkSession, rows: list[tuple[int, float, float]], sample_std: bool) -> DataFrame:
+def cv_frame(spark: SparkSession, rows: list[tuple[int, float, float]], sample_std: bool) -> DataFrame:
     valid = [r[2] for r in rows]
     std = statistics.stdev(valid) if sample_std else statistics.pstdev(valid)
     out = [(j, tr, va, None) for j, tr, va in rows]
@@ -183,7 +183,7 @@ def access_baseline_logistic(spark: SparkSession, base_dir: str, out_path: str |
     rows = md.cross_validate(lambda j: (md.logistic_regression(n - counts.get(j, 0)),
                                         train.filter(F.col("fold") != j), train.filter(F.col("fold") == j)), train, k=k)
     root = out_path or scratch_path(spark, "baseline-logistic")
-    publish(_cv_frame(spark, rows, sample_std=True), f"{root}/cv_report")
+    publish(cv_frame(spark, rows, sample_std=True), f"{root}/cv_report")
     model = md.logistic_regression(n).fit(train)
     pred = md.positive_probability(model.transform(score), "action").select("id", "action")
     write_predictions(pred, f"{root}/predictions", "id", "action", "id", "action")
