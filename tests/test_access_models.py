@@ -97,3 +97,19 @@ def test_stream_scoring_equals_batch_and_survives_rerun(spark, small_dir, tmp_pa
     test = load_requests(spark, small_dir).filter("split = 'test'").withColumnRenamed("request_id", "id")
     batch = md.positive_probability(model.transform(am.ft_features(test, freq, stats, prior)), "p").collect()
     assert all(abs(first[r.id] - r.p) < 1e-12 for r in batch)
+
+
+def test_seed_bagging_averages_seed_models(spark):
+    from dataclasses import replace
+
+    from pyspark.ml.linalg import Vectors
+
+    # Made-up rows with a planted signal in the first column.
+    rows = [(i, float(i % 3 == 0), Vectors.dense([float(i % 3 == 0) + (i % 7) / 10.0, float(i % 5)])) for i in range(120)]
+    df = spark.createDataFrame(rows, ["id", "action", "features"])
+    preset = replace(md.BOOSTING_SET_1, rounds=3, depth=2, bins=8)
+    out = md.seed_bagged(preset, df, df, "id", seeds=[1, 2, 3]).collect()
+    assert len(out) == 120
+    for r in out:
+        assert len(r.seed_scores) == 3 and abs(r.score - sum(r.seed_scores) / 3) < 1e-12
+        assert all(0.0 <= p <= 1.0 for p in r.seed_scores)
