@@ -20,7 +20,7 @@ def tempered_shares(cells: DataFrame, margin: str, exponent: float) -> DataFrame
     return held.select(margin, (F.col("lifted") / total).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 1e-3,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 5e-3,
          most_rounds: int = 20) -> DataFrame:
     """Fit a token weight to every cell so that each margin gets its target share.
 
