@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encorec.llm.words import WordTable, map_texts
@@ -21,8 +21,10 @@ from encorec.session import reliable, scratch_path
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Two texts of similarity 0.8 share one of 24 bands of 6 entries with probability 0.9993.
-BANDS, ROWS = 24, 6
+# Two texts of similarity 0.8 share one of 32 bands of 8 entries with probability 0.997, of 0.85 with 0.99996.
+BANDS, ROWS = 32, 8
+# Nodes of a band that are compared with all of it in one round, after the first round's one.
+LEADS = 16
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -137,29 +139,32 @@ def overlapping(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def linked(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """Links (a, b) between nodes that share a band, found without forming all pairs of a band.
+    """Links (a, b) between nodes that share a band, without forming all pairs of a large band.
 
     The first node of each band is compared with all others. Those unlike it stay open: the
-    first of them is compared with the whole band next, until every node has led or is linked
-    to a node that has.
+    next few of them are compared with the whole band, until every node has led or is linked to
+    one that has. So a band costs a few times its size, and only unlike texts cost more.
     """
-    open_, tested, links = members, None, None
+    open_, tested, links, most = members, None, None, 1
     while True:
-        leads = open_.groupBy("band").agg(F.min("node").alias("lead"))
-        wanted = (members.join(leads, "band").filter("node <> lead")
+        order = Window.partitionBy("band").orderBy("node")
+        leads = reliable(open_.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most)
+                         .select("band", F.col("node").alias("lead")))
+        wanted = (members.select("band", "node").join(leads, "band").filter("node <> lead")
                   .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
         if tested is not None:
             wanted = wanted.join(tested, ["a", "b"], "left_anti")
         wanted = reliable(wanted)
         found = reliable(overlapping(wanted, bags))
-        links = found if links is None else links.union(found)
-        tested = wanted if tested is None else tested.union(wanted)
+        links = found if links is None else reliable(links.union(found))
+        tested = wanted if tested is None else reliable(tested.union(wanted))
         either = links.select(F.col("a").alias("lead"), F.col("b").alias("node")).union(links.select("b", "a"))
+        settled = leads.join(either, "lead").select("band", "node").union(leads)
         # a band of two is settled by its one pair
-        open_ = reliable(open_.join(leads, "band").filter("node <> lead and size > 2").join(either, ["lead", "node"], "left_anti")
-                         .select("band", "node", "size"))
+        open_ = reliable(open_.filter("size > 2").join(settled, ["band", "node"], "left_anti"))
         if open_.isEmpty():
             return links
+        most = LEADS
 
 
 def components(links: DataFrame) -> DataFrame:
