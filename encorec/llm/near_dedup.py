@@ -23,8 +23,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Two texts of similarity 0.8 share one of 32 bands of 8 entries with probability 0.997, of 0.85 with 0.99996.
 BANDS, ROWS = 32, 8
-# Nodes of a band that are compared with all of it in one round, after the first round's one.
-LEADS = 16
+# After the first round, a small band has up to LEADS nodes compared with all of it at once, for at most
+# ROUND_PAIRS pairs; a large band goes on with one node a round.
+LEADS, ROUND_PAIRS = 16, 2048
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -145,7 +146,7 @@ def linked(members: DataFrame, bags: DataFrame) -> DataFrame:
     next few of them are compared with the whole band, until every node has led or is linked to
     one that has. So a band costs a few times its size, and only unlike texts cost more.
     """
-    open_, tested, links, most = members, None, None, 1
+    open_, tested, links, most = members, None, None, F.lit(1)
     while True:
         order = Window.partitionBy("band").orderBy("node")
         leads = reliable(open_.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most)
@@ -164,7 +165,7 @@ def linked(members: DataFrame, bags: DataFrame) -> DataFrame:
         open_ = reliable(open_.filter("size > 2").join(settled, ["band", "node"], "left_anti"))
         if open_.isEmpty():
             return links
-        most = LEADS
+        most = F.greatest(F.lit(1), F.least(F.lit(LEADS), F.lit(ROUND_PAIRS) / F.col("size")))
 
 
 def components(links: DataFrame) -> DataFrame:
