@@ -192,4 +192,4 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
         return lettered
     unclear = reliable(identify_languages(docs, tagger).filter((F.col("score") < LEAST_SCORE) & F.col("doc_id").isNotNull())
                        .select(F.col("doc_id").alias("_id")))
-    return lettered.join(unclear, F.col("doc_id") == F.col("_id"), "left_anti")
+    return lettered.join(unclear, lettered["doc_id"] == unclear["_id"], "left_anti")

@@ -67,12 +67,12 @@ def mix_documents(docs: DataFrame, margins: dict[str, Column], exponents: dict[s
     shares = {k: reliable(tempered_shares(cells, k, exponents.get(name, 1.0))) for k, name in zip(keys, margins)}
     fitted = rake(cells, shares, keep)
     chance = fitted.select(*[F.col(k).alias(f"_{k}") for k in keys], (F.col("weight") / F.col("tokens")).alias("_p"))
-    same = [F.col(k) == F.col(f"_{k}") for k in keys]
+    same = [counted[k] == chance[f"_{k}"] for k in keys]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 32)) / F.lit(float(1 << 32))
     return (counted.join(chance, same, "left")
-            .withColumn("mix_probability", F.when(F.col("mix_tokens") == 0, keep).otherwise(F.col("_p")))
+            .withColumn("mix_probability", F.when(F.col("mix_tokens") == 0, keep).otherwise(chance["_p"]))
             .withColumn("mix_sampled", draw < F.col("mix_probability"))
-            .drop("_p", *[f"_{k}" for k in keys]))
+            .drop(*[chance[c] for c in chance.columns]))
 
 
 def text_form(text: Column) -> Column:

@@ -217,4 +217,4 @@ def near_groups(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents that :func:`near_groups` keeps, with all their columns. Rows without doc_id stay."""
     dropped = reliable(near_groups(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_id")))
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
