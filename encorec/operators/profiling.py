@@ -165,9 +165,10 @@ def outlier_summary(df: DataFrame, table_name: str, columns: list[str]) -> DataF
         F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
         F.count_if(~inside).alias("n_outliers"),
     )
-    return (quart.join(stats, "column_name")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(quart, "column_name", "left").join(stats, "column_name", "left")
             .select(F.lit(table_name).alias("table_name"), "column_name", "q1", "median", "q3",
-                    "whisker_low", "whisker_high", "n_outliers"))
+                    "whisker_low", "whisker_high", F.coalesce("n_outliers", F.lit(0)).alias("n_outliers")))
 
 
 def distribution_by_label(df: DataFrame, columns: list[str], label: str = "action") -> DataFrame:

@@ -51,10 +51,11 @@ GROUP BY 1, 2
 
 
 def weighted_rating_stream_chart(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The weighted-rating top ten over current ratings, refreshed with every micro-batch."""
+    """The weighted-rating top ten over current ratings, read from the state that the stream keeps."""
     work = work_dir or scratch_path(spark, "rating-chart")
-    rs.current_ratings_job(spark, base_dir, read_table(spark, base_dir, "movies"), work, with_chart=True)
-    return rs.read_chart(spark, work)
+    movies = read_table(spark, base_dir, "movies")
+    rs.current_ratings_job(spark, base_dir, movies, work)
+    return rs.read_chart(spark, work, movies)
 
 
 WEIGHTED_RATING_STREAM_CHART_SQL = """

@@ -1,12 +1,10 @@
 """Streaming upkeep of current ratings, daily volumes and the weighted-rating chart.
 
-The ratings log is read as a file stream with the declared schema. Identical repeated
-deliveries are dropped by streaming deduplication within a watermark on arrival time
-(copies carry the same arrival time, so the state stays bounded). Each micro-batch is then
-merged into keyed state tables with batch-level DataFrame code. Every state version is
-tagged with its micro-batch id and committed atomically, and a batch whose version is
-already committed is skipped, so a restart that replays the last batch counts nothing twice.
-Late records of any delay are applied: nothing is dropped by event time.
+The ratings log is read as a file stream without stream state, so records may come late, out of
+order or twice. Current ratings are merged into a keyed table where the latest rated_at wins,
+which repeated records do not change. Daily volumes and invalid records are kept as the distinct
+records of all micro-batches and counted when they are read. A batch that runs again after a
+stop therefore changes nothing.
 """
 
 from __future__ import annotations
@@ -21,23 +19,7 @@ from encorec.operators.charts import weighted_rating_chart
 from encorec.operators.relational import broadcast_if_small
 from encorec.sources import latest_version, publish, read_published
 from encorec.sources.sinks import version_tag
-from encorec.sources.tables import SCHEMAS
-
-DEDUPE_DELAY = "1 day"
-
-
-def ratings_stream(spark: SparkSession, source_dir: str, file_glob: str = "ratings.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ratings files of ``source_dir`` as a stream, repeated deliveries dropped."""
-    reader = spark.readStream.schema(SCHEMAS["ratings"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    return (stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("__arrival", DEDUPE_DELAY)
-            .dropDuplicatesWithinWatermark(rt.RECORD_COLUMNS)
-            .select(*rt.RECORD_COLUMNS))
-
+from encorec.sources.tables import stream_table
 
 def _epoch_tag(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
@@ -61,12 +43,11 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def current_ratings_job(spark: SparkSession, source_dir: str, movies: DataFrame, work_dir: str,
-                        max_files_per_trigger: int | None = None, with_chart: bool = False,
-                        file_glob: str = "ratings.parquet") -> None:
+                        max_files_per_trigger: int | None = None,
+                        file_glob: str | None = None) -> None:
     """Keep ``work_dir``/current (current rating per pair) and ``work_dir``/quarantine up to
-    date from the ratings stream; with ``with_chart`` also ``work_dir``/chart."""
-    ids = movies.select("movie_id").distinct().cache()
-    catalogue = movies.select("movie_id", "title").cache()
+    date from the ratings stream."""
+    ids = movies.select("movie_id").distinct()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         current_path = f"{work_dir}/current"
@@ -77,10 +58,8 @@ def current_ratings_job(spark: SparkSession, source_dir: str, movies: DataFrame,
         publish(quarantine, f"{work_dir}/quarantine", tag=tag)
         merged = rt.merge_current(_read_or_none(spark, current_path), valid)
         publish(merged, current_path, tag=tag)
-        if with_chart:
-            publish(current_chart(read_published(spark, current_path), catalogue), f"{work_dir}/chart", tag=tag)
 
-    run_to_end(ratings_stream(spark, source_dir, file_glob, max_files_per_trigger), handle,
+    run_to_end(stream_table(spark, source_dir, "ratings", max_files_per_trigger, file_glob), handle,
                f"{work_dir}/checkpoint")
 
 
@@ -93,35 +72,30 @@ def current_chart(current: DataFrame, catalogue: DataFrame, k: int = 10) -> Data
 
 
 def daily_counts_job(spark: SparkSession, source_dir: str, work_dir: str,
-                     max_files_per_trigger: int | None = None, file_glob: str = "ratings.parquet") -> None:
-    """Keep ``work_dir``/daily: per (movie, rated_at day) distinct valid records and rating sum."""
+                     max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+    """Add each micro-batch's valid records to ``work_dir``/records."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{work_dir}/daily"
-        if applied(spark, path, epoch_id):
-            return
-        valid = rt.scale_valid(batch)
-        add = valid.groupBy("movie_id", F.to_date("rated_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("n_records"), F.sum("rating").alias("sum_rating"))
-        old = _read_or_none(spark, path)
-        if old is not None:
-            add = old.unionByName(add).groupBy("movie_id", "day").agg(
-                F.sum("n_records").alias("n_records"), F.sum("sum_rating").alias("sum_rating"))
-        publish(add, path, tag=_epoch_tag(epoch_id))
-
-    run_to_end(ratings_stream(spark, source_dir, file_glob, max_files_per_trigger), handle,
+        publish(rt.scale_valid(batch).select(*rt.RECORD_COLUMNS), f"{work_dir}/records", tag=_epoch_tag(epoch_id))
+
+    run_to_end(stream_table(spark, source_dir, "ratings", max_files_per_trigger, file_glob), handle,
                f"{work_dir}/checkpoint")
 
 
 def read_daily_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    d = read_published(spark, f"{work_dir}/daily")
-    return d.select("movie_id", "day", F.col("n_records").cast("bigint"), "sum_rating",
-                    (F.col("sum_rating") / F.col("n_records")).alias("mean_rating"))
+    """Distinct valid records, rating sum and mean per (movie, rated_at day) over all micro-batches."""
+    return rt.daily_counts(spark.read.parquet(f"{work_dir}/records/v=*").distinct())
+
+
+def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The distinct invalid records of all micro-batches."""
+    return spark.read.parquet(f"{work_dir}/quarantine/v=*").distinct()
 
 
 def read_movie_stats(spark: SparkSession, work_dir: str) -> DataFrame:
     return rt.movie_stats(read_published(spark, f"{work_dir}/current"))
 
 
-def read_chart(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_published(spark, f"{work_dir}/chart")
+def read_chart(spark: SparkSession, work_dir: str, movies: DataFrame) -> DataFrame:
+    """The weighted-rating chart of the current ratings as they are now."""
+    return current_chart(read_published(spark, f"{work_dir}/current"), movies.select("movie_id", "title"))

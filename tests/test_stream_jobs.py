@@ -4,6 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from encorec.operators import ratings as rt
 from encorec.plans import stream_jobs as sj
 from encorec.sources import read_table
 from encorec.streaming import ratings_stream as rs
@@ -66,3 +67,25 @@ def test_replayed_batch_is_skipped(spark, sf_dir):
     assert rs.applied(spark, f"{work}/current", 0)
     rs.current_ratings_job(spark, sf_dir, movies, work)
     assert rs.read_movie_stats(spark, work).agg(F.sum("n_ratings")).first()[0] == before
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_a_table_in_part_files_in_any_order_loses_nothing(spark, sf_dir, job, sql):
+    folder = tempfile.mkdtemp(prefix="ratings-folder-")
+    read_table(spark, sf_dir, "ratings").repartition(6, "user_id").write.parquet(os.path.join(folder, "ratings.parquet"))
+    os.symlink(os.path.join(sf_dir, "movies.parquet"), os.path.join(folder, "movies.parquet"))
+    work = tempfile.mkdtemp(prefix="ratings-work-")
+    if job is sj.rating_daily_counts:
+        rs.daily_counts_job(spark, folder, work, max_files_per_trigger=1)
+    else:
+        rs.current_ratings_job(spark, folder, read_table(spark, folder, "movies"), work, max_files_per_trigger=1)
+    assert_same(job(spark, folder, work), sql, sf_dir)
+
+
+def test_quarantine_holds_every_batch(spark, sf_dir):
+    _, paths = _split_log(spark, sf_dir, 4)
+    work = tempfile.mkdtemp(prefix="ratings-work-")
+    movies = read_table(spark, sf_dir, "movies")
+    rs.current_ratings_job(spark, os.path.dirname(paths[0]), movies, work, 1, "*.parquet")
+    invalid = rt.validate(read_table(spark, sf_dir, "ratings"), movies)[1].distinct()
+    assert rs.read_quarantine(spark, work).count() == invalid.count() > 0
