@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encorec.llm.words import WordTable, map_texts
@@ -23,9 +23,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Two texts of similarity 0.8 share one of 32 bands of 8 entries with probability 0.997, of 0.85 with 0.99996.
 BANDS, ROWS = 32, 8
-# After the first round, a small band has up to LEADS nodes compared with all of it at once, for at most
-# ROUND_PAIRS pairs; a large band goes on with one node a round.
-LEADS, ROUND_PAIRS = 16, 2048
+# Texts of a large band are compared in blocks of about this many.
+BLOCK = 256
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -139,33 +138,95 @@ def overlapping(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def linked(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """Links (a, b) between nodes that share a band, without forming all pairs of a large band.
+def central_links(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) between the most central node of each band and the others in it.
 
-    The first node of each band is compared with all others. Those unlike it stay open: the
-    next few of them are compared with the whole band, until every node has led or is linked to
-    one that has. So a band costs a few times its size, and only unlike texts cost more.
+    A node that meets many others over all its bands is close to the text that they vary, and so is
+    like more of them than any other node. One comparison a member finds nearly every group.
     """
-    open_, tested, links, most = members, None, None, F.lit(1)
-    while True:
-        order = Window.partitionBy("band").orderBy("node")
-        leads = reliable(open_.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most)
-                         .select("band", F.col("node").alias("lead")))
-        wanted = (members.select("band", "node").join(leads, "band").filter("node <> lead")
-                  .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
-        if tested is not None:
-            wanted = wanted.join(tested, ["a", "b"], "left_anti")
-        wanted = reliable(wanted)
-        found = reliable(overlapping(wanted, bags))
-        links = found if links is None else reliable(links.union(found))
-        tested = wanted if tested is None else reliable(tested.union(wanted))
-        either = links.select(F.col("a").alias("lead"), F.col("b").alias("node")).union(links.select("b", "a"))
-        settled = leads.join(either, "lead").select("band", "node").union(leads)
-        # a band of two is settled by its one pair
-        open_ = reliable(open_.filter("size > 2").join(settled, ["band", "node"], "left_anti"))
-        if open_.isEmpty():
-            return links
-        most = F.greatest(F.lit(1), F.least(F.lit(LEADS), F.lit(ROUND_PAIRS) / F.col("size")))
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    leads = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
+    pairs = (members.select("band", "node").join(leads, "band").filter("node <> lead")
+             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
+    return reliable(overlapping(pairs, bags))
+
+
+def crossing_links(members: DataFrame, roots: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) between different components that still meet in a band, given as their roots.
+
+    Every node outside the largest component of its band is compared with the whole band, so no
+    link inside a band is left out. Both sides are dealt into blocks: a task holds one block of
+    outside nodes and reads the band's others past it, and only links leave it.
+    """
+    placed = (members.filter("size > 2").join(roots, "node", "left")
+              .select("band", "node", "size", F.coalesce("root", "node").alias("root")))
+    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    split = (parts.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("top"), F.max("n").alias("inside"),
+                                       F.count(F.lit(1)).alias("components"))
+             .filter("components > 1").drop("components"))
+    placed = reliable(placed.join(split, "band"))
+
+    def blocks(count: Column) -> Column:
+        return F.ceil(count / BLOCK).cast("int")
+
+    outer, inner = blocks(F.col("size") - F.col("inside")), blocks(F.col("size"))
+    lot = F.xxhash64("node")
+    outside = (placed.filter("root <> top").withColumn("i", F.pmod(lot, outer).cast("int"))
+               .withColumn("j", F.explode(F.sequence(F.lit(0), inner - 1))).withColumn("passing", F.lit(False)))
+    everyone = (placed.withColumn("i", F.explode(F.sequence(F.lit(0), outer - 1)))
+                .withColumn("j", F.pmod(lot, inner).cast("int")).withColumn("passing", F.lit(True)))
+    cell = ["band", "i", "j"]
+    dealt = (outside.select(*cell, "passing", "node", "root")
+             .union(everyone.select(*cell, "passing", "node", "root"))
+             .join(bags, "node").repartition(*cell).sortWithinPartitions(*cell, "passing"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, block = None, Block()
+        for batch in batches:
+            a, b = [], []
+            keys = zip(*(batch.column(c).to_pylist() for c in (*cell, "passing", "root")))
+            for (*here, passing, root), bag in zip(keys, batch.column("parts")):
+                if here != at:
+                    at, block = here, Block()
+                bag = np.frombuffer(bag.as_buffer(), "<u4")
+                if not passing:
+                    block.add(root, bag)
+                    continue
+                near = {r for r in block.like(bag) if r != root}
+                a += [root] * len(near)
+                b += near
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return reliable(dealt.mapInArrow(run, "a long, b long").distinct())
+
+
+class Block:
+    """Bags that others are compared with, indexed by their parts."""
+
+    def __init__(self) -> None:
+        self.roots: list[int] = []
+        self.bags: list[np.ndarray] = []
+        self.parts: np.ndarray | None = None
+
+    def add(self, root: int, bag: np.ndarray) -> None:
+        self.roots.append(root)
+        self.bags.append(bag.copy())
+
+    def like(self, bag: np.ndarray) -> list[int]:
+        """The roots of the bags that are similar enough to ``bag``."""
+        if not self.bags:
+            return []
+        if self.parts is None:
+            self.sizes = np.array([len(b) for b in self.bags])
+            parts = np.concatenate(self.bags)
+            order = np.argsort(parts, kind="stable")
+            self.parts, self.owner = parts[order], np.repeat(np.arange(len(self.bags)), self.sizes)[order]
+        first, last = (np.searchsorted(self.parts, bag, side) for side in ("left", "right"))
+        held = last - first
+        found = np.arange(held.sum()) + np.repeat(first - (np.cumsum(held) - held), held)
+        common = np.bincount(self.owner[found], minlength=len(self.bags))
+        near = common >= THRESHOLD * (self.sizes + len(bag) - common)
+        return [self.roots[k] for k in np.flatnonzero(near)]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -205,10 +266,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
     members = reliable(banded.join(shared, "band"))
     nodes = broadcast_if_small(reliable(members.select(F.col("node").alias("row")).distinct()))
     bags = reliable(signed.select("row", "parts").join(nodes, "row", "left_semi").withColumnRenamed("row", "node"))
-    roots = components(linked(members, bags))
+    roots = components(central_links(members, bags))
+    joined = components(crossing_links(members, roots, bags)).withColumnsRenamed({"node": "part", "root": "whole"})
 
     placed = (signed.select("doc_id", "key").join(texts, "key").join(roots, "node", "left")
-              .select("doc_id", F.coalesce("root", "node").alias("root")))
+              .withColumn("part", F.coalesce("root", "node")).join(joined, "part", "left")
+              .select("doc_id", F.coalesce("whole", "part").alias("root")))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return (placed.join(classes, "root")
             .select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
