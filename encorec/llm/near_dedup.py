@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encorec.llm.words import WordTable, map_texts
+from encorec.llm.words import map_texts
 from encorec.operators.relational import broadcast_if_small
 from encorec.session import reliable, scratch_path
 
@@ -23,6 +24,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Two texts of similarity 0.8 share one of 32 bands of 8 entries with probability 0.997, of 0.85 with 0.99996.
 BANDS, ROWS = 32, 8
+# Words and points of one numpy step, few enough to stay in a core's cache.
+AT_ONCE = 32_768
+STEP = np.uint64(0x9E3779B97F4A7C15)
 # Texts of a large band are compared in blocks of about this many.
 BLOCK = 256
 
@@ -34,6 +38,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lower-case words in order, and the first position of each text (plus the end)."""
+    split = pc.utf8_split_whitespace(pa.array([t.lower() for t in texts], pa.large_string()))
+    coded = split.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct), np.uint64, len(distinct))
+    codes = coded.indices.to_numpy()
+    # white space at either end of a text leaves an empty word
+    held = np.array([w != "" for w in distinct], bool)[codes]
+    before = np.r_[0, np.cumsum(held)]
+    return hashes[codes[held]], before[np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]]
+
+
 def shingle_bags(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text as (text, shingle, count), from word hashes in reading order.
 
@@ -78,13 +95,19 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     own, seed, rate, low, weight = map(np.concatenate, (own, seed, rate, low, weight))
     time = np.zeros(len(own))
     while len(own):
-        seed = seed + np.uint64(0x9E3779B97F4A7C15)
-        draw = mixed(seed)
-        time = time - np.log1p(-((draw >> np.uint64(11)) * 2.0 ** -53)) / rate
+        # the few processes of short texts go on for long, so they take many points at once
+        points = max(1, min(64, AT_ONCE // len(own)))
+        seeds = seed[:, None] + STEP * np.arange(1, points + 1, dtype=np.uint64)
+        draw = mixed(seeds)
+        waits = -np.log1p(-((draw >> np.uint64(11)) * 2.0 ** -53)) / rate[:, None]
+        waits[:, 0] += time
+        times = np.cumsum(waits, axis=1)
         place = mixed(draw)
         slot = ((place & np.uint64(0xFFFFFFFF)) % np.uint64(slots)).astype(np.int64)
-        inside = low + 1 + ((place >> np.uint64(32)) % rate.astype(np.uint64)).astype(np.int64) <= weight
-        np.minimum.at(best.reshape(-1), (own * slots + slot)[inside], time[inside])
+        at = low[:, None] + 1 + ((place >> np.uint64(32)) % rate.astype(np.uint64)[:, None]).astype(np.int64)
+        inside = at <= weight[:, None]
+        np.minimum.at(best.reshape(-1), (own[:, None] * slots + slot)[inside], times[inside])
+        seed, time = seeds[:, -1], times[:, -1]
         live = np.flatnonzero(np.bincount(own, minlength=texts))
         latest = np.zeros(texts)
         latest[live] = best[live].max(1)
@@ -93,28 +116,32 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     return best
 
 
+def digests(words: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], list[np.ndarray], list[bytes]]:
+    """Key, bands and parts of each text (see :func:`sign`), from word hashes in reading order."""
+    texts = len(bounds) - 1
+    text, shingle, count = shingle_bags(words, bounds)
+    times = signatures(text, shingle, count, texts).astype(np.float32).view(np.uint32).reshape(-1, BANDS, ROWS)
+    band = np.zeros((texts, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for r in range(ROWS):
+        band = mixed(band * np.uint64(5) + times[:, :, r])
+    # a shingle held three times is three parts
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    parts = (mixed(np.repeat(shingle, count) + nth.astype(np.uint64)) >> np.uint64(32)).astype("<u4")
+    ends = np.cumsum(np.bincount(text, count, texts)).astype(np.int64)
+    keys = [xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+    bags = [np.unique(parts[a:b]).tobytes() for a, b in zip(np.r_[0, ends], ends)]
+    return keys, list(band.view(np.int64)), bags
+
+
 def sign(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, key (a digest of its words), bands, and parts, its bag as 32-bit hashes."""
     def make() -> Callable[[list[str]], list]:
-        table = WordTable(lambda words: np.fromiter(
-            (xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words)))
-
         def score(texts: list[str]) -> list:
-            texts = [t.lower() for t in texts]
-            codes, bounds = table.read(texts)
-            words = table.rows[codes]
-            text, shingle, count = shingle_bags(words, bounds)
-            times = signatures(text, shingle, count, len(texts)).astype(np.float32).view(np.uint32)
-            band = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for r in range(ROWS):
-                band = mixed(band * np.uint64(5) + times.reshape(-1, BANDS, ROWS)[:, :, r])
-            # a shingle held three times is three parts
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            parts = (mixed(np.repeat(shingle, count) + nth.astype(np.uint64)) >> np.uint64(32)).astype("<u4")
-            ends = np.cumsum(np.bincount(text, count, len(texts))).astype(np.int64)
-            keys = [xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
-            bags = [np.unique(parts[a:b]).tobytes() for a, b in zip(np.r_[0, ends], ends)]
-            return [keys, list(band.view(np.int64)), bags]
+            words, bounds = word_hashes(texts)
+            starts = np.flatnonzero(np.diff(bounds[:-1] // AT_ONCE, prepend=-1))
+            runs = [digests(words[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+                    for a, b in zip(starts, np.append(starts[1:], len(texts)))]
+            return [[v for run in runs for v in run[k]] for k in range(3)]
 
         return score
 
