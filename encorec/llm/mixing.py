@@ -20,44 +20,50 @@ def tempered_shares(cells: DataFrame, margin: str, exponent: float) -> DataFrame
     return held.select(margin, (F.col("lifted") / total).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 5e-3,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = None, tolerance: float = 5e-3,
          most_rounds: int = 20) -> DataFrame:
     """Fit a token weight to every cell so that each margin gets its target share.
 
     ``cells`` holds one row per combination of margin values with its ``tokens``; ``targets``
     maps a margin to a table of its values and ``share``. The weights start at ``keep`` of the
     tokens and are scaled to one margin after the other; no cell gets more than it holds, so
-    weight over tokens is a probability. Rounds end when no share moves by more than
+    weight over tokens is a probability. Without ``keep``, the weights add up to the most at
+    which no cell needs more than it holds. Rounds end when no share moves by more than
     ``tolerance`` of itself, or after ``most_rounds`` where the targets cannot all be met.
     """
-    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    fitted = cells.withColumn("weight", F.col("tokens") * F.lit(float(keep)))
+    start_share = 1.0 if keep is None else float(keep)
+    most = F.lit(float("inf")) if keep is None else F.col("tokens").cast("double")
+    budget = start_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    fitted = cells.withColumn("weight", F.col("tokens") * F.lit(start_share))
     for _ in range(most_rounds):
         start = fitted.withColumn("before", F.col("weight"))
         for margin, shares in targets.items():
             factor = (start.groupBy(margin).agg(F.sum("weight").alias("now")).join(shares, margin)
                       .select(F.col(margin).alias("_value"), (F.col("share") * budget / F.col("now")).alias("_factor")))
             start = (start.join(factor, F.col(margin) == F.col("_value"))
-                     .withColumn("weight", F.least(F.col("weight") * F.col("_factor"), F.col("tokens").cast("double")))
+                     .withColumn("weight", F.least(F.col("weight") * F.col("_factor"), most))
                      .drop("_value", "_factor"))
         fitted = reliable(start)
         moved = fitted.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
         fitted = fitted.drop("before")
         if moved is None or moved <= tolerance:
             break
+    if keep is None:
+        fullest = fitted.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
+        fitted = fitted.withColumn("weight", F.least(F.col("weight") / F.lit(fullest), F.col("tokens").cast("double")))
     return fitted
 
 
-def mix_documents(docs: DataFrame, margins: dict[str, Column], exponents: dict[str, float], keep: float = 0.6,
-                  seed: int = 7) -> DataFrame:
+def mix_documents(docs: DataFrame, margins: dict[str, Column], exponents: dict[str, float],
+                  keep: float | None = None, seed: int = 7) -> DataFrame:
     """Add to every document its token count, sampling probability and whether it is sampled.
 
     ``margins`` names the marginals and how to read each from a document; a null value is a
     value of its own, written ``unknown``. Targets are the tokens at hand to the power given in
-    ``exponents`` (1, no change, where a margin has none), and about ``keep`` of all tokens is
-    sampled. The draw is a hash of doc_id and text,
-    so it repeats; rows repeated whole are drawn together. Documents without tokens carry no
-    weight and get the probability ``keep``. New columns: the margins as ``mix_<name>``,
+    ``exponents`` (1, no change, where a margin has none). As many tokens are sampled as the targets
+    allow, or about ``keep`` of them where a smaller budget is wanted. The draw is a hash of doc_id
+    and text, so it repeats; rows repeated whole are drawn together. Documents without tokens carry
+    no weight and get the share of all tokens that is sampled as their probability. New columns: the margins as ``mix_<name>``,
     ``mix_tokens``, ``mix_probability``, ``mix_sampled``; they replace columns of those names.
     """
     keys = [f"mix_{name}" for name in margins]
@@ -66,6 +72,8 @@ def mix_documents(docs: DataFrame, margins: dict[str, Column], exponents: dict[s
     cells = reliable(counted.groupBy(*keys).agg(F.sum("mix_tokens").alias("tokens")).filter("tokens > 0"))
     shares = {k: reliable(tempered_shares(cells, k, exponents.get(name, 1.0))) for k, name in zip(keys, margins)}
     fitted = rake(cells, shares, keep)
+    if keep is None:
+        keep = fitted.agg(F.sum("weight") / F.sum("tokens")).first()[0] or 1.0
     chance = fitted.select(*[F.col(k).alias(f"_{k}") for k in keys], (F.col("weight") / F.col("tokens")).alias("_p"))
     same = [counted[k] == chance[f"_{k}"] for k in keys]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 32)) / F.lit(float(1 << 32))
