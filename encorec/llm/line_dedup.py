@@ -19,13 +19,13 @@ def text_lines(html: Column) -> Column:
     return F.filter(F.transform(F.split(plain, r"\s*\n\s*"), lambda x: F.trim(x)), lambda x: x != "")
 
 
-def drop_site_lines(pages: DataFrame, most_share: float = 0.2, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, strictness: float = 0.3, least_pages: int = 3) -> DataFrame:
     """Per page: page_id, host, the text without boilerplate lines, and how many lines it had and lost.
 
-    ``pages`` has page_id, host and an array ``lines``. A line is boilerplate if more than
-    ``most_share`` of its host's pages, and at least ``least_pages``, hold it; a line counts
-    once per page. Few lines can be so frequent (fewer than the lines of an average page over
-    ``most_share``), so each host's list is short however many pages it has. Pages without a
+    ``pages`` has page_id, host and an array ``lines``. A line is boilerplate if at
+    least ``least_pages`` of its host's pages hold it, and more than ``strictness`` times the root
+    of their number: 3% of 100 pages, 0.3% of 10,000. Footers and advertisements take turns on a
+    large site, so each is on a smaller share of it. A line counts once per page. Pages without a
     host form one host of their own. Repeated rows count each; null lines read as none.
     """
     known = pages.select("page_id", F.coalesce("host", F.lit("")).alias("host"),
@@ -33,7 +33,7 @@ def drop_site_lines(pages: DataFrame, most_share: float = 0.2, least_pages: int
     counts = (known.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") >= least_pages))
     sizes = known.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
-    common = (counts.join(sizes, "host").filter(F.col("held") > most_share * F.col("size"))
+    common = (counts.join(sizes, "host").filter(F.col("held") > strictness * F.sqrt("size"))
               .groupBy("host").agg(F.collect_set("line").alias("common")))
     kept = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("common", F.xxhash64(x)), F.lit(False)))
     return (known.join(common, "host", "left").withColumn("kept", kept)
