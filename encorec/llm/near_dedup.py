@@ -22,8 +22,8 @@ from encorec.session import reliable, scratch_path
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Two texts of similarity 0.8 share one of 32 bands of 8 entries with probability 0.997, of 0.85 with 0.99996.
-BANDS, ROWS = 32, 8
+# Two texts of similarity 0.8 share one of 24 bands of 6 entries with probability 0.9993, of 0.85 with 0.99999.
+BANDS, ROWS = 24, 6
 # Words and points of one numpy step, few enough to stay in a core's cache.
 AT_ONCE = 32_768
 STEP = np.uint64(0x9E3779B97F4A7C15)
