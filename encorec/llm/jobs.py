@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encorec.llm import (exact_dedup, language, line_dedup, mixing, near_dedup, packing, pseudonyms, quality, sketches,
-                         toxicity)
+from encorec.llm import (exact_dedup, infilling, language, line_dedup, mixing, near_dedup, packing, pseudonyms, quality,
+                         sketches, toxicity)
 from encorec.sources.tables import table_path
 
 
@@ -65,3 +65,8 @@ def site_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(base_dir, "pages"))
     return line_dedup.drop_site_lines(pages.select("page_id", line_dedup.host_of(F.col("url")).alias("host"),
                                                    line_dedup.text_lines(F.col("html")).alias("lines")))
+
+
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a missing middle."""
+    return infilling.infilling_report(documents(spark, base_dir))
