@@ -45,19 +45,28 @@ def random_label_encode(long_rows: DataFrame, repeats: int = 5, seed: int = 3229
     Distinct values are ranked once per (feature, repeat) with a bucketed hash rank; the
     labels of all repeats ride one join as an array and are exploded afterwards.
     """
-    values = long_rows.select("feature", "value").distinct()
-    reps = values.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    reps = reps.withColumn("__vk", F.coalesce(F.col("value"), F.lit("\u0000null")))
-    labelled = hash_rank(reps, ["feature", "repeat", "__vk"], seed, ["feature", "repeat"], rank_col="label")
-    per_value = labelled.groupBy("feature", "__vk").agg(
-        F.sort_array(F.collect_list(F.struct("repeat", "label"))).alias("__labels"))
-    per_value, n = _materialized(per_value)
-    keyed = long_rows.withColumn("__vk", F.coalesce(F.col("value"), F.lit("\u0000null")))
+    per_value, n = _materialized(random_labels(long_rows, repeats, seed).groupBy("feature", "__vk").agg(
+        F.sort_array(F.collect_list(F.struct("repeat", "label"))).alias("__labels")))
+    keyed = long_rows.withColumn("__vk", value_key(F.col("value")))
     joined = keyed.join(broadcast_if_small(per_value, known_rows=n), ["feature", "__vk"])
     return joined.select(*[c for c in long_rows.columns], F.inline("__labels")).select(
         *long_rows.columns, F.col("repeat").cast("int"), F.col("label").cast("bigint"))
 
 
+def value_key(value: F.Column) -> F.Column:
+    """A value as text that is never null."""
+    return F.coalesce(value, F.lit("\u0000null"))
+
+
+def random_labels(long_rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """(feature, __vk, repeat, label) of all distinct values, for :func:`random_label_encode`."""
+    values = long_rows.select("feature", "value").distinct()
+    reps = values.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    reps = reps.withColumn("__vk", value_key(F.col("value")))
+    return hash_rank(reps, ["feature", "repeat", "__vk"], seed, ["feature", "repeat"], rank_col="label").select(
+        "feature", "__vk", "repeat", "label")
+
+
 # ------------------------------------------------------------------ target statistics
 
 def target_lookup(train_long: DataFrame, label: str = "action") -> DataFrame:

@@ -296,7 +296,7 @@ def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC of the resource target mean as a score of the approval label on training rows."""
     long, train = _target_long(spark, base_dir)
     res = train.filter(F.col("feature") == "resource")
-    scored = enc.target_encode(train.filter(F.col("feature") == "resource"), res)
+    scored = enc.target_encode(train.filter(F.col("feature") == "resource"), scores)
     return auc_op(scored, "encoded", "action")
 
 
@@ -324,8 +324,8 @@ def svd_pair_encode(spark: SparkSession, base_dir: str, col1: str = SVD_PAIR[0],
     """Score of each request's col1 value by the top singular direction of its TF-IDF
     weighted co-occurrence with col2, over training and scoring requests together."""
     both = load_requests(spark, base_dir)
-    res = svd.pair_scores(both, [(col1, col2)])
-    return svd.join_scores(both, ["request_id", "split"], [(col1, col2)], res.scores).select(
+    scores = svd.pair_scores(both, [(col1, col2)])
+    return svd.join_scores(both, ["request_id", "split"], [(col1, col2)], scores).select(
         "request_id", "split", "score")
 
 
@@ -337,8 +337,8 @@ def svd_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Singular-direction scores for all 56 ordered feature pairs, joined to every request."""
     both = load_requests(spark, base_dir)
     pairs = ordered_pairs()
-    res = svd.pair_scores(both, pairs)
-    return svd.join_scores(both, ["request_id", "split"], pairs, res.scores)
+    scores = svd.pair_scores(both, pairs)
+    return svd.join_scores(both, ["request_id", "split"], pairs, scores)
 
 
 # ------------------------------------------------------------------ ingest

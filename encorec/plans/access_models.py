@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encorec.operators import lookups as lk
 from encorec.operators import models as md
-from encorec.operators import ranking
+from encorec.operators import ranking, trees
 from encorec.plans.access_encoding import load_requests, load_training
 from encorec.session import reliable, scratch_path
 from encorec.sources import publish, read_published
@@ -68,9 +68,9 @@ def fit_ft_lookups(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def ft_features(rows: DataFrame, freq: DataFrame, stats: DataFrame, prior: float) -> DataFrame:
-    """Rows with the 16 frequency and target columns and their ``features`` vector."""
+    """Rows with the 16 frequency and target columns and their ``features`` array."""
     out = lk.apply_target(lk.apply_frequency(rows, freq, ACCESS_FEATURES), stats, prior, ACCESS_FEATURES)
-    return md.assemble(out, FT_COLUMNS)
+    return out.withColumn("features", trees.feature_array(*FT_COLUMNS))
 
 
 def _ft_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -85,33 +85,32 @@ def _ft_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 def forest_fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """300-tree forest on frequency and target encodings; probability per scoring request."""
     train, score = _ft_frames(spark, base_dir)
-    model = md.random_forest().fit(train)
-    return md.positive_probability(model.transform(score), "probability").select("id", "probability")
+    model = trees.fit_forests(md.one_model(train))[0]
+    return md.forest_probability(score, model, ["id"], "probability")
 
 
-def _boosted(spark: SparkSession, base_dir: str):
+def _boosted(spark: SparkSession, base_dir: str) -> tuple[trees.Ensemble, DataFrame]:
     train, score = _ft_frames(spark, base_dir)
-    return md.boosted_trees(md.BOOSTING_SET_1).fit(train), score
+    return trees.fit_boosted(md.one_model(train), {0: trees.BOOSTING_SET_1})[0], score
 
 
 def boosted_trees_fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """250-round boosted trees (first preset, seed 42); probability per scoring request."""
     model, score = _boosted(spark, base_dir)
-    return md.positive_probability(model.transform(score), "probability").select("id", "probability")
+    return md.forest_probability(score, model, ["id"], "probability")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importances of the boosted model's 16 input columns, scaled to sum to 100."""
     model, _ = _boosted(spark, base_dir)
-    rows = md.importance_table(model.featureImportances, FT_COLUMNS)
-    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+    return spark.createDataFrame(model.importances(FT_COLUMNS), "rank int, feature string, importance double")
 
 
 def seed_bagged_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boosted model fitted with nine seeds; per scoring request the nine probabilities
     and their mean."""
     train, score = _ft_frames(spark, base_dir)
-    return md.seed_bagged(md.BOOSTING_SET_1, train, score, "id")
+    return md.seed_bagged(trees.BOOSTING_SET_1, train, score, "id", train_key="request_id")
 
 
 def model_cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -121,18 +120,23 @@ def model_cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> Data
     t = load_training(spark, base_dir)
     folds = ranking.stratified_folds(t, "request_id", "action", k, CV_SEED)
     cols = [f"{f}_freq" for f in ACCESS_FEATURES]
-    data = reliable(md.assemble(lk.apply_frequency(folds, freq, ACCESS_FEATURES), cols)
-                    .select("request_id", "action", "fold", "features"))
-    rows = md.cross_validate(
-        lambda j: (md.random_forest(), data.filter(F.col("fold") != j), data.filter(F.col("fold") == j)), data, k=k)
+    data = reliable(lk.apply_frequency(folds, freq, ACCESS_FEATURES)
+                    .select("request_id", "action", "fold", trees.feature_array(*cols).alias("features")))
+    rows = md.cross_validate_forests(fold_pairs(data, k))
     return cv_frame(spark, rows, sample_std=True)
 
 
+def fold_pairs(data: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
+    """The (training, validation) rows of every fold."""
+    return [(data.filter(F.col("fold") != j), data.filter(F.col("fold") == j)) for j in range(k)]
+
+
 def cv_frame(spark: SparkSession, rows: list[tuple[int, float, float]], sample_std: bool) -> DataFrame:
-    valid = [r[2] for r in rows]
-    std = statistics.stdev(valid) if sample_std else statistics.pstdev(valid)
+    """One row per fold and a last one (fold -1) with the means over the folds that hold both classes."""
+    train, valid = ([r[i] for r in rows if r[i] is not None] for i in (1, 2))
+    std = (statistics.stdev if sample_std else statistics.pstdev)(valid) if len(valid) > sample_std else None
     out = [(j, tr, va, None) for j, tr, va in rows]
-    out.append((-1, statistics.fmean(r[1] for r in rows), statistics.fmean(valid), std))
+    out.append((-1, statistics.fmean(train) if train else None, statistics.fmean(valid) if valid else None, std))
     return spark.createDataFrame(out, "fold int, train_auc double, valid_auc double, valid_std double")
 
 
@@ -181,7 +185,7 @@ def access_baseline_logistic(spark: SparkSession, base_dir: str, out_path: str |
     counts = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     rows = md.cross_validate(lambda j: (md.logistic_regression(n - counts.get(j, 0)),
-                                        train.filter(F.col("fold") != j), train.filter(F.col("fold") == j)), train, k=k)
+                                        train.filter(F.col("fold") != j), train.filter(F.col("fold") == j)), k=k)
     root = out_path or scratch_path(spark, "baseline-logistic")
     publish(cv_frame(spark, rows, sample_std=True), f"{root}/cv_report")
     model = md.logistic_regression(n).fit(train)
