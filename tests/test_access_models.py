@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from encorec.operators import models as md
+from encorec.operators import trees
 from encorec.plans import access_models as am
 from encorec.plans.access_encoding import load_training
 from encorec.sources import read_table
@@ -74,14 +75,7 @@ def test_cv_report_shape(spark, small_dir):
     assert math.isclose(rows[-1].valid_auc, sum(rows[j].valid_auc for j in range(5)) / 5)
 
 
-def test_importances_sum_to_100():
-    rows = md.importance_table([0.5, 0.0, 1.5], ["b", "a", "c"])
-    assert rows == [(1, "c", 75.0), (2, "b", 25.0), (3, "a", 0.0)]
-
-
 def test_stream_scoring_equals_batch_and_survives_rerun(spark, small_dir, tmp_path):
-    from pyspark.ml.classification import RandomForestClassificationModel
-
     from encorec.plans import access_jobs as aj
     from encorec.plans.access_encoding import load_requests
     from encorec.sources import read_published
@@ -93,23 +87,7 @@ def test_stream_scoring_equals_batch_and_survives_rerun(spark, small_dir, tmp_pa
     freq = read_published(spark, f"{work}/lookups/frequency")
     stats = read_published(spark, f"{work}/lookups/target")
     prior = read_published(spark, f"{work}/lookups/prior").first().prior
-    model = RandomForestClassificationModel.load(f"{work}/model")
+    model = trees.load_ensemble(spark, f"{work}/model")
     test = load_requests(spark, small_dir).filter("split = 'test'").withColumnRenamed("request_id", "id")
-    batch = md.positive_probability(model.transform(am.ft_features(test, freq, stats, prior)), "p").collect()
+    batch = md.forest_probability(am.ft_features(test, freq, stats, prior), model, ["id"], "p").collect()
     assert all(abs(first[r.id] - r.p) < 1e-12 for r in batch)
-
-
-def test_seed_bagging_averages_seed_models(spark):
-    from dataclasses import replace
-
-    from pyspark.ml.linalg import Vectors
-
-    # Made-up rows with a planted signal in the first column.
-    rows = [(i, float(i % 3 == 0), Vectors.dense([float(i % 3 == 0) + (i % 7) / 10.0, float(i % 5)])) for i in range(120)]
-    df = spark.createDataFrame(rows, ["id", "action", "features"])
-    preset = replace(md.BOOSTING_SET_1, rounds=3, depth=2, bins=8)
-    out = md.seed_bagged(preset, df, df, "id", seeds=[1, 2, 3]).collect()
-    assert len(out) == 120
-    for r in out:
-        assert len(r.seed_scores) == 3 and abs(r.score - sum(r.seed_scores) / 3) < 1e-12
-        assert all(0.0 <= p <= 1.0 for p in r.seed_scores)

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from encorec.operators import svd
 from encorec.plans import access_encoding as ae
@@ -24,19 +25,19 @@ def _numpy_scores(rows: pd.DataFrame, a: str, b: str, tfidf: bool = True) -> dic
 def test_worked_example(spark):
     rows = [(1, "a", "x"), (2, "a", "x"), (3, "a", "y"), (4, "b", "x"), (5, "b", "z"), (6, "c", "z"), (7, "a", "y")]
     df = spark.createDataFrame(rows, "id long, dept string, role string")
-    tf = {r.r: round(r.score, 6) for r in svd.pair_scores(df, [("dept", "role")]).scores.collect()}
+    tf = {r.r: round(r.score, 6) for r in svd.pair_scores(df, [("dept", "role")]).collect()}
     assert tf == {"a": 0.494895, "b": 0.955660, "c": 0.817537}
-    raw = {r.r: round(r.score, 6) for r in svd.pair_scores(df, [("dept", "role")], tfidf=False).scores.collect()}
+    raw = {r.r: round(r.score, 6) for r in svd.pair_scores(df, [("dept", "role")], tfidf=False).collect()}
     assert raw == {"a": 2.802984, "b": 0.864388, "c": 0.113485}
 
 
-def test_pairs_match_numpy(spark, sf_dir):
+@pytest.mark.parametrize("cells_per_task", [svd.CELLS_PER_TASK, 0])
+def test_pairs_match_numpy(spark, sf_dir, cells_per_task):
     both = ae.load_requests(spark, sf_dir)
     pdf = both.toPandas()
     pairs = [("resource", "role_deptname"), ("role_deptname", "resource"), ("mgr_id", "role_family"),
              ("role_family", "role_code")]
-    res = svd.pair_scores(both, pairs)
-    got = res.scores.toPandas()
+    got = svd.pair_scores(both, pairs, cells_per_task=cells_per_task).toPandas()
     checked = 0
     for i, (a, b) in enumerate(pairs):
         want, s = _numpy_scores(pdf, a, b)
@@ -56,3 +57,10 @@ def test_svd_pair_encode_rows(spark, sf_dir):
     m = out.merge(stack, on=["request_id", "split"])
     assert m[m.resource.isna()].score.isna().all()
     assert (m[m.resource.notna()].score >= 0).all()
+
+
+def test_pairs_that_do_not_settle_raise(spark):
+    cells = spark.createDataFrame([(0, str(i), str(j), 1.0 + (i * j) % 7) for i in range(6) for j in range(6)],
+                                  "pair int, r string, c string, w double")
+    with pytest.raises(ArithmeticError):
+        svd.top_singular_scores(cells, max_iter=1, tol=0.0, steps_per_round=1)
