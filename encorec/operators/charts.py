@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encorec.functions.scalar import weighted_rating
+from encorec.operators.quantiles import exact_quantiles
 from encorec.operators.relational import top_k
 
 
@@ -13,9 +14,10 @@ def vote_constants(movies: DataFrame, quantile: float = 0.9, count_col: str = "v
                    avg_col: str = "vote_average") -> DataFrame:
     """One row with c = mean vote, m = linear-interpolated vote-count quantile (rounded to 9
     places so that float noise does not move the cut), and n_movies."""
+    cut = exact_quantiles(movies, count_col, [quantile]).first()
     return movies.agg(
         F.avg(avg_col).alias("c"),
-        F.round(F.percentile(F.col(count_col).cast("double"), F.lit(quantile)), 9).alias("m"),
+        F.round(F.lit(cut.q[0] if cut else None).cast("double"), 9).alias("m"),
         F.count(F.lit(1)).alias("n_movies"),
     )
 

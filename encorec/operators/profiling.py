@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encorec.functions.scalar import safe_ratio
+from encorec.operators.quantiles import exact_quantiles
 from encorec.operators.relational import unpivot_columns
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
@@ -65,13 +66,14 @@ def describe(df: DataFrame, table_name: str, columns: list[str] | None = None) -
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"lo{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-            F.max(x).alias(f"hi{i}"),
+            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
         ]
     agg = df.agg(*aggs)
+    long = unpivot_columns(df, [], cols, "column_name", "x", "double")
+    quartiles = {r.column_name: r.q for r in exact_quantiles(long, "x", by=["column_name"]).collect()}
     entries = [
         (F.lit(table_name), F.lit(c), F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"lo{i}"),
-         F.get(F.col(f"q{i}"), 0), F.get(F.col(f"q{i}"), 1), F.get(F.col(f"q{i}"), 2), F.col(f"hi{i}"))
+         *[F.lit(q).cast("double") for q in quartiles.get(c, [None] * 3)], F.col(f"hi{i}"))
         for i, c in enumerate(cols)
     ]
     return _stack(agg, entries, "table_name, column_name, count, mean, std, min, p25, p50, p75, max")
@@ -153,9 +155,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def outlier_summary(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """Box-plot statistics: quartiles, 1.5 IQR fences, whiskers inside them, outlier count."""
     long = unpivot_columns(df, [], columns, "column_name", "x", "double").filter(F.col("x").isNotNull())
-    quart = long.groupBy("column_name").agg(
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    quart = quart.select(
+    quart = exact_quantiles(long, "x", by=["column_name"]).select(
         "column_name", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"), F.get("q", 2).alias("q3"))
     quart = quart.withColumn("lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                  .withColumn("hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
@@ -174,14 +174,15 @@ def outlier_summary(df: DataFrame, table_name: str, columns: list[str]) -> DataF
 def distribution_by_label(df: DataFrame, columns: list[str], label: str = "action") -> DataFrame:
     """Spread of each column within each label class: counts, distinct, min, quartiles, max."""
     long = unpivot_columns(df, [label], columns, "feature", "x", "double")
-    return long.groupBy("feature", label).agg(
+    quartiles = exact_quantiles(long, "x", by=["feature", label]).withColumnsRenamed({"feature": "__f", label: "__l"})
+    counts = long.groupBy("feature", label).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("x").isNull()).alias("n_null"),
         F.count_distinct("x").alias("n_distinct"),
         F.min("x").alias("min"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("x").alias("max"),
-    ).select("feature", label, "n_rows", "n_null", "n_distinct", "min",
+        F.max("x").alias("max"))
+    same = (F.col("feature") == F.col("__f")) & F.col(label).eqNullSafe(F.col("__l"))
+    return counts.join(F.broadcast(quartiles), same, "left").select("feature", label, "n_rows", "n_null", "n_distinct", "min",
              F.get("q", 0).alias("p25"), F.get("q", 1).alias("median"), F.get("q", 2).alias("p75"), "max")
 
 
