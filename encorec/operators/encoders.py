@@ -8,6 +8,8 @@ broadcast limit (otherwise a shuffle join, where adaptive execution splits hot v
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,3 +166,54 @@ def seeded_positions(df: DataFrame, key: str, seed: int | str, position_col: str
     """A seeded random 0-based position for every row (see :func:`hash_rank`)."""
     return hash_rank(df, [key], seed, rank_col=position_col)
 
+
+
+# ------------------------------------------------------------------ encoders supplied by the caller
+
+# Fitted on labelled long rows (feature, value, label), an encoder gives a function that appends
+# ``encoded`` to long rows that carry no label.
+Encoder = Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+
+
+def target_mean(smoothing: tuple[float, float] | None = None, label: str = "action") -> Encoder:
+    """:func:`target_encode` as an encoder."""
+    return lambda train: lambda rows: target_encode(train, rows, label, smoothing)
+
+
+def log_odds(train: DataFrame, label: str = "action") -> Callable[[DataFrame], DataFrame]:
+    """ln((a + 1) / (d + 1)) of the a approved and d denied rows with a value; both are 0 for null or unseen ones."""
+    odds = reliable(target_lookup(train.filter(F.col("value").isNotNull()), label).select(
+        "feature", "value", F.log((F.col("sum_label") + 1) / (F.col("n") - F.col("sum_label") + 1)).alias("encoded")))
+    return lambda rows: rows.join(broadcast_if_small(odds), ["feature", "value"], "left").withColumn(
+        "encoded", F.coalesce("encoded", F.lit(0.0)))
+
+
+def encode_out_of_fold(train_long: DataFrame, encoder: Encoder, label: str = "action",
+                       fold_col: str = "fold") -> DataFrame:
+    """Encode every fold with an encoder fitted on the other folds only.
+
+    The encoder sees the feature, value and label of the other folds' rows, and never the label or the
+    fold of a row that it encodes.
+    """
+    folds = sorted(r[0] for r in train_long.select(fold_col).distinct().collect())
+    out = None
+    for j in folds:
+        own = train_long.filter(F.col(fold_col) == j).drop(label, fold_col)
+        fitted = encoder(train_long.filter(F.col(fold_col) != j).select("feature", "value", label))
+        part = fitted(own).withColumn(fold_col, F.lit(j))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def encode_together(rows: DataFrame, keys: list[str], function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(keys..., feature, encoded) as ``function`` returns it for all ``rows``, in any order.
+
+    ``function`` must give each row that it got exactly one value per feature; otherwise an error is raised.
+    """
+    encoded = reliable(function(rows).select(*keys, "feature", F.col("encoded").cast("double")))
+    per_row = encoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("feature").alias("features"))
+    width = encoded.select("feature").distinct().count()
+    odd = per_row.filter((F.col("n") != width) | (F.col("features") != width)).count()
+    if odd or per_row.join(rows.select(*keys), keys, "full_outer").count() != rows.count() or per_row.count() != rows.count():
+        raise ValueError("the function must return one value per row and feature")
+    return encoded

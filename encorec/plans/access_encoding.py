@@ -6,6 +6,8 @@ that need no label are fitted over training and scoring requests together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from encorec.operators import encoders as enc
 from encorec.operators import ranking
 from encorec.operators import svd
 from encorec.operators.evaluation import roc_auc as auc_op
+from encorec.operators.profiling import distinct_counts
 from encorec.operators.relational import broadcast_if_small, unpivot_columns
 from encorec.operators.requests import (as_text_columns, cross_pairs, crossed_columns, one_row_per_request,
                                         stack_requests, training_rows)
@@ -238,6 +241,63 @@ def expanding_mean_encode(spark: SparkSession, base_dir: str, seed: int = SHUFFL
     return exp.unionByName(scored)
 
 
+# ------------------------------------------------------------------ encoders supplied by the caller
+
+def oof_custom_encode(spark: SparkSession, base_dir: str, encoder: enc.Encoder = enc.log_odds, k: int = 5,
+                      seed: int = FOLD_SEED) -> DataFrame:
+    """Training rows encoded out of fold, scoring rows by a fit on all training rows, with any encoder."""
+    long, train = _target_long(spark, base_dir)
+    t = load_training(spark, base_dir).select("request_id", "action")
+    folds = ranking.stratified_folds(t, "request_id", "action", k, seed).select("request_id", "fold")
+    oof = enc.encode_out_of_fold(reliable(train.join(folds, "request_id")), encoder)
+    test = encoder(train.select("feature", "value", "action"))(long.filter(F.col("split") == "test").drop("action"))
+    columns = ["request_id", "split", "fold", "feature", "encoded"]
+    return oof.select(*columns).unionByName(test.withColumn("fold", F.lit(None).cast("int")).select(*columns))
+
+
+def resources_per_value(rows: DataFrame) -> DataFrame:
+    """The number of distinct resources among the rows that hold a feature value; null for a null value."""
+    long = unpivot_columns(rows.withColumn("__r", F.col("resource")), ["split", "request_id", "__r"], ACCESS_FEATURES)
+    counts = long.filter("value IS NOT NULL").groupBy("feature", "value").agg(F.count_distinct("__r").alias("encoded"))
+    return long.join(counts, ["feature", "value"], "left").select("split", "request_id", "feature", "encoded")
+
+
+def joint_custom_encode(spark: SparkSession, base_dir: str,
+                        function: Callable[[DataFrame], DataFrame] = resources_per_value) -> DataFrame:
+    """Training and scoring requests encoded together by any function that reads no labels.
+
+    ``function`` gets split, request_id and the features of all rows and returns split, request_id,
+    feature and encoded.
+    """
+    rows = load_requests(spark, base_dir).select("split", "request_id", *ACCESS_FEATURES)
+    return enc.encode_together(rows, ["split", "request_id"], function).select("request_id", "split", "feature", "encoded")
+
+
+# ------------------------------------------------------------------ column screening
+
+def access_column_screening(spark: SparkSession, base_dir: str, out_path: str | None = None, k: int = 5,
+                            seed: int = FOLD_SEED) -> DataFrame:
+    """The 36 base and crossed columns ranked by how well their approval rates predict unseen rows.
+
+    Each row is scored by its value's approval rate in the other folds. One job gives the AUC of every
+    column and fold; a fold without both classes doesn't count. The folds are saved under ``out_path``.
+    """
+    from encorec.session import scratch_path
+
+    folded = ranking.stratified_folds(load_training(spark, base_dir), "request_id", "action", k, seed)
+    folded = reliable(folded.select("request_id", "action", "fold", *ACCESS_FEATURES))
+    publish(folded.select("request_id", "fold"), f"{out_path or scratch_path(spark, 'column-screening')}/folds")
+    columns = crossed_columns()
+    wide = as_text_columns(folded, null_base_as_nan=False)
+    scored = enc.oof_target_encode(enc.long_values(wide, ["action", "fold"], columns))
+    aucs = auc_op(scored, "encoded", "action", by=["feature", "fold"])
+    report = distinct_counts(wide, columns).join(aucs.groupBy(F.col("feature").alias("column_name")).agg(
+        F.avg("auc").alias("valid_auc"), F.stddev_pop("auc").alias("valid_auc_std")), "column_name", "left")
+    order = Window.orderBy(F.col("valid_auc").desc_nulls_last(), "column_name")  # one row per column
+    return report.select(F.row_number().over(order).cast("int").alias("rank"), "column_name",
+                         F.col("n_distinct").alias("n_values"), "valid_auc", "valid_auc_std")
+
+
 # ------------------------------------------------------------------ saved lookup and AUC
 
 LOOKUP_FEATURES = crossed_columns()

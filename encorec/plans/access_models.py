@@ -13,7 +13,7 @@ from encorec.operators import models as md
 from encorec.operators import ranking, trees
 from encorec.plans.access_encoding import load_requests, load_training
 from encorec.session import reliable, scratch_path
-from encorec.sources import publish, read_published
+from encorec.sources import publish, replace_folder
 from encorec.sources.tables import ACCESS_FEATURES
 
 CV_SEED = 4141
@@ -26,15 +26,15 @@ SMOOTHING = (3.0, 1.5)
 
 def write_predictions(scores: DataFrame, path: str, id_col: str = "id", score_col: str = "action",
                       id_header: str = "Id", score_header: str = "ACTION") -> str:
-    """Write (id, score) as a headed CSV folder, ascending by id, as a new committed version
-    of ``path`` (a failed write leaves the previous version readable)."""
+    """Write (id, score) as a headed CSV folder, ascending by id, in place of any earlier one (a
+    failed write leaves that as it was)."""
     out = scores.select(F.col(id_col).alias(id_header), F.col(score_col).cast("double").alias(score_header))
-    return publish(out.orderBy(id_header), path, fmt="csv", header="true")
+    return replace_folder(out.orderBy(id_header), path, fmt="csv", header="true")
 
 
 def read_predictions(spark: SparkSession, path: str, id_header: str = "Id", score_header: str = "ACTION") -> DataFrame:
     schema = f"`{id_header}` bigint, `{score_header}` double"
-    return read_published(spark, path, fmt="csv", schema=schema, header="true")
+    return spark.read.schema(schema).csv(path, header=True)
 
 
 def export_predictions(scores: DataFrame, path: str, id_col: str = "id", score_col: str = "score",

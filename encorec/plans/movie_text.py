@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encorec.functions.text import TOKEN_PATTERN, english_stop_words, tokens
+from encorec.functions.text import TOKEN_PATTERN, english_stop_words, normalize_name, tokens
 from encorec.operators import catalog
 from encorec.operators import similarity as sim
 from encorec.operators.relational import top_k
@@ -158,6 +160,41 @@ def count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return soup_counts(spark, base_dir)
 
 
+def text_vectors(texts: DataFrame, tokenizer: Callable[[Column], Column], id_col: str = "movie_id",
+                 text_col: str = "text") -> DataFrame:
+    """Unit-length TF-IDF weights of the tokens that ``tokenizer`` makes of each text.
+
+    ``tokenizer`` turns a text column into a column of token lists, with built-in functions or a UDF.
+    Its tokens are used as they are.
+    """
+    counts = sim.term_counts(texts.select(id_col, tokenizer(F.col(text_col)).alias("tokens")), id_col, "tokens")
+    return sim.tfidf(counts, texts.count(), id_col)
+
+
+def split_at_spaces(text: Column) -> Column:
+    """Tokens between single spaces (U+0020), so that hyphenated names stay whole."""
+    return F.filter(F.split(text, " "), lambda t: t != "")
+
+
+def custom_tokenizer_vectors(spark: SparkSession, base_dir: str,
+                             tokenizer: Callable[[Column], Column] = split_at_spaces) -> DataFrame:
+    """Term weights of each movie's metadata text with a tokenizer of the caller's choice."""
+    return text_vectors(metadata_soup(spark, base_dir).withColumnRenamed("soup", "text"), tokenizer)
+
+
+def soup_token_collisions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Metadata terms that two or more different names give, with those names and the movies affected."""
+    parsed = _parsed_metadata(spark, base_dir)
+    names = F.concat(*[F.coalesce(catalog.first_names(F.col(c), k), F.array().cast("array<string>"))
+                       for c in ("__keywords", "__cast", "__genres")], F.array(catalog.director(F.col("__crew"))))
+    given = parsed.select(F.explode(names).alias("name")).filter("name IS NOT NULL").distinct()
+    terms = given.select("name", F.explode(F.array_distinct(tokens(normalize_name(F.col("name"))))).alias("term"))
+    shared = terms.groupBy("term").agg(F.array_sort(F.collect_list("name")).alias("names"),
+                                       F.count(F.lit(1)).alias("n_names")).filter("n_names > 1")
+    movies = soup_counts(spark, base_dir).groupBy("term").agg(F.count(F.lit(1)).alias("n_movies"))
+    return shared.join(movies, "term").select("term", "names", "n_names", "n_movies")
+
+
 def _pairs_out(pairs: DataFrame) -> DataFrame:
     return pairs.filter(F.col("score") > 0).select(F.col("a").alias("movie_a"), F.col("b").alias("movie_b"), "score")
 

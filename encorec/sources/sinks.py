@@ -69,3 +69,26 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet", schema=
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(version)
+
+
+def replace_folder(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
+    """Write ``df`` as the whole content of the folder ``path``, so that any reader finds just these rows.
+
+    The rows are written to a new folder beside it, which then takes its place; a run that fails leaves
+    the previous output as it was. The previous output is kept beside the new one, under a name that
+    starts with ``path`` and ``.before-``.
+    """
+    spark, target = df.sparkSession, path.rstrip("/")
+    tag = uuid.uuid4().hex[:12]
+    staged = f"{target}.new-{tag}"
+    df.write.format(fmt).options(**options).mode("errorifexists").save(staged)
+    fs, place, jvm = _fs(spark, target)
+    before = jvm.org.apache.hadoop.fs.Path(f"{target}.before-{tag}")
+    held = fs.exists(place)
+    if held and not fs.rename(place, before):
+        raise OSError(f"could not move the previous output of {target}")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), place):
+        if held:
+            fs.rename(before, place)
+        raise OSError(f"could not put the new output at {target}")
+    return target
