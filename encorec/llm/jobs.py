@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,13 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_dedup.near_groups(documents(spark, base_dir))
 
 
-def private_data(spark: SparkSession, base_dir: str, key: bytes = b"corpus") -> DataFrame:
-    """Every text with its personal data replaced by pseudonyms; pass a secret key outside of trials."""
-    return pseudonyms.pseudonymise(documents(spark, base_dir), key)
+def private_data(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every text with its personal data replaced by pseudonyms.
+
+    Without a key a random one is drawn and not kept: equal values then agree within this result only,
+    and nobody can reverse them.
+    """
+    return pseudonyms.pseudonymise(documents(spark, base_dir), key or secrets.token_bytes(32))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ KINDS = {
     "secret": r"(?i:(?:api[_-]?key|token|secret|password|passwd|pwd)[\"']?\s*[:=]\s*[\"']?)[A-Za-z0-9_+/-]{8,}",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "network": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+             r"|(?<![\d(-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
@@ -71,27 +73,41 @@ class Pseudonymiser:
             if value < size:
                 return value
 
+    @staticmethod
+    def hexadecimal(text: str, kind: str) -> str:
+        """The letters that stand for digits in ``text``: capital or small ones, or none if it isn't hexadecimal."""
+        if kind == "network":
+            return "ABCDEF" if re.search("[A-F]", text) and not re.search("[a-f]", text) else "abcdef"
+        if kind == "secret" and len(text) >= 16:
+            for letters in ("abcdef", "ABCDEF"):
+                if re.fullmatch(rf"(?=.*\d)(?=.*[{letters}])[0-9{letters}]+", text):
+                    return letters
+        return ""
+
     def characters(self, text: str, kind: str) -> str:
         """Permute the digits and letters of ``text`` among all texts of the same pattern; signs stay."""
-        hexadecimal = re.fullmatch(r"(?=.*\d)[0-9a-f]{16,}|(?=.*\d)[0-9A-F]{16,}", text)
-        lower = string.hexdigits[:16] if hexadecimal else string.ascii_lowercase
-        sets = []
-        for c in text:
-            if hexadecimal:
-                sets.append(lower.upper() if text.upper() == text else lower)
-            else:
-                sets.append(next((s for s in (string.digits, lower, string.ascii_uppercase) if c in s), ""))
+        letters = self.hexadecimal(text, kind)
+        if letters:
+            sets = [string.digits + letters if c.isalnum() else "" for c in text]
+            text = text if kind == "secret" else text.upper() if letters == "ABCDEF" else text.lower()
+        else:
+            sets = [next((s for s in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in s), "") for c in text]
         value, size = 0, 1
         for c, s in zip(text, sets):
             if s:
                 value, size = value * len(s) + s.index(c), size * len(s)
-        value, out = self.permute(value, size, kind) if size > 1 else 0, []
-        for c, s in zip(reversed(text), reversed(sets)):
-            if s:
-                value, at = divmod(value, len(s))
-                c = s[at]
-            out.append(c)
-        return "".join(reversed(out))
+        while size > 1:
+            value, out = self.permute(value, size, kind), []
+            rest = value
+            for c, s in zip(reversed(text), reversed(sets)):
+                if s:
+                    rest, at = divmod(rest, len(s))
+                    c = s[at]
+                out.append(c)
+            # Go on until the pseudonym reads as the same kind of text, so that it can be reversed.
+            if self.hexadecimal(new := "".join(reversed(out)), kind) == letters:
+                return new
+        return text
 
     def replace(self, kind: str, text: str) -> str:
         """The pseudonym of a matched value, or the text itself if it is not valid for its kind."""
@@ -103,13 +119,21 @@ class Pseudonymiser:
             return text[:at] + self.characters(text[at:], kind)
         if kind == "date":
             form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
+            month_first = text[2] == "/" and int(text[3:5]) > 12
+            if month_first:
+                form = "%m/%d/%Y"
             try:
                 day = dt.datetime.strptime(text, form).toordinal() - _FIRST_DAY
             except ValueError:
                 return text
             if not 0 <= day < _DAYS:
                 return text
-            return dt.date.fromordinal(_FIRST_DAY + self.permute(day, _DAYS, kind)).strftime(form)
+            while True:
+                day = self.permute(day, _DAYS, kind)
+                new = dt.date.fromordinal(_FIRST_DAY + day)
+                # A date that only reads with the month first stays one.
+                if not month_first or new.day > 12:
+                    return new.strftime(form)
         if kind == "address":
             parts = [int(p) for p in text.split(".")]
             if max(parts) > 255:
@@ -117,7 +141,7 @@ class Pseudonymiser:
             value = self.permute(int.from_bytes(bytes(parts)), 1 << 32, kind)
             return ".".join(map(str, value.to_bytes(4)))
         if kind == "phone":
-            at = re.match(r"\+\d{1,3}?(?=[ .(-])|\+\d", text).end()
+            at = re.match(r"\+\d{1,3}?(?=[ .(-])|\+\d|", text).end()
             return text[:at] + self.characters(text[at:], kind)
         if kind == "card":
             digits = re.sub(r"\D", "", text)
@@ -144,8 +168,8 @@ class Pseudonymiser:
 def pseudonymise(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFrame:
     """Per document: doc_id, the text with personal data replaced, and ``replaced``, how many values were.
 
-    E-mail names, secrets after their label, valid dates from 1900 to 2099, IP addresses, phone
-    numbers, long card-like numbers (a valid check digit stays valid) and 3-2-4 identity numbers
+    E-mail names, secrets after their label, valid dates from 1900 to 2099 (also with the month first,
+    if the day is above 12), IP addresses, phone numbers, long card-like numbers (a valid check digit stays valid) and 3-2-4 identity numbers
     are replaced. A null text reads as empty; other columns are ignored. With ``reverse`` and the
     same key the original texts come back.
     """

@@ -19,9 +19,15 @@ def labelled_sample(docs: DataFrame, label: str, per_class: int, most_chars: int
     """
     h = F.xxhash64(F.lit(11), "text")
     start = F.pmod(F.xxhash64(F.lit(13), "text"), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1) + 1
-    known = docs.filter(F.col("text").isNotNull() & F.col(label).isNotNull())
-    excerpts = known.select(F.col(label).cast("string").alias("label"), h.alias("h"),
-                            F.substring("text", start.cast("int"), F.lit(most_chars)).alias("text"))
+    known = docs.filter(F.col("text").isNotNull() & F.col(label).isNotNull()).select(F.col(label).cast("string").alias("label"), "text")
+    sizes = {r.label: r.n for r in known.groupBy("label").agg(F.approx_count_distinct(h).alias("n")).collect()}
+    # Only hashes below a limit that leaves some times as many texts as needed are ranked.
+    limits = {name: (1 << 64) * min(1.0, 4 * per_class / max(n, 1)) - (1 << 63) for name, n in sizes.items()}
+    if not limits:
+        return []
+    limit = F.create_map(*[F.lit(v) for name, most in limits.items() for v in (name, float(most))])[F.col("label")]
+    excerpts = known.withColumn("h", h).filter(F.col("h").cast("double") <= limit).select(
+        "label", "h", F.substring("text", start.cast("int"), F.lit(most_chars)).alias("text"))
     first = Window.partitionBy("label").orderBy("h", "text")
     rows = excerpts.withColumn("n", F.dense_rank().over(first)).filter(F.col("n") <= per_class).distinct().collect()
     return sorted((r.text, r.label) for r in rows)
