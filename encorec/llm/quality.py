@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encorec.llm.sampling import fold, labelled_sample
+from encorec.llm.sampling import fold, labelled_sample, with_labels
 from encorec.llm.words import WordTable, byte_matrix, map_texts, sum_by_text
 
 BUCKETS = 1 << 17
@@ -82,15 +82,17 @@ class SubwordClassifier:
         return self.vectors @ (self.out[:, 1] - self.out[:, 0])
 
 
-def fit_quality(labelled: DataFrame, per_class: int = 2000, most_chars: int = 4000) -> SubwordClassifier | None:
+def fit_quality(labelled: DataFrame, per_class: int = 2000, most_chars: int = 4000,
+                texts: DataFrame | None = None) -> SubwordClassifier | None:
     """Train on at most ``per_class`` excerpts of each label 0 or 1 in column ``quality``; None without both.
 
-    Classes keep their shares: of the smaller sample as many are taken as the labelled rows imply.
+    ``labelled`` and ``texts`` are as in :func:`labelled_sample`. Classes keep their shares: of the smaller
+    sample as many are taken as the labelled rows imply.
     """
     sizes = {int(r.quality): r["count"] for r in labelled.filter("quality in (0, 1)").groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return None
-    sample = labelled_sample(labelled.filter("quality in (0, 1)"), "quality", per_class, most_chars)
+    sample = labelled_sample(labelled.filter("quality in (0, 1)"), "quality", per_class, most_chars, texts)
     model = SubwordClassifier().fit([t for t, _ in sample], [int(y) for _, y in sample])
     held = np.bincount([int(y) for _, y in sample], minlength=2)
     model.bias += np.log([sizes[0] / held[0], sizes[1] / held[1]]).astype(np.float32)
@@ -127,8 +129,8 @@ def score_quality(docs: DataFrame, model: SubwordClassifier | None) -> DataFrame
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document; a quarter of the documents is held out of the training."""
-    marks = labels.select(F.col("doc_id").alias("_id"), "quality")
-    train = docs.select("doc_id", "text").filter(fold(4) != 2).join(marks, F.col("doc_id") == F.col("_id"))
-    scored = score_quality(docs, fit_quality(train))
+    train = docs.select("doc_id", "text").filter(fold(4) != 2)
+    marked = with_labels(train, labels, "quality")
+    scored = score_quality(docs, fit_quality(marked, texts=train))
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
