@@ -14,9 +14,11 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,6 @@ from encorec.session import scratch_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-_BLANKS = str.maketrans("\t\r\n", "   ")
 # Words of these characters fall apart into runs of letters, single digits and runs of other signs.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@\[-`{-~]+")
 _RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -35,29 +36,55 @@ _RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, each distinct word tokenised once.
 
-    For tokenizers that drop white space and never join across it.
+    For tokenizers that drop white space and never join across it. Words are made of fewer distinct
+    runs, whose ids are kept apart. Either table is emptied when it exceeds ``limit`` entries.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.runs: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word):
-            runs = _RUNS.findall(word.lower())
-            ids = [t.id for run in runs for t in self.tokenizer.model.tokenize(run.translate(self.letters))]
+            out = b"".join([self.runs.get(run) or self.of_run(run) for run in _RUNS.findall(word.lower())])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+            out = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = out
         return out
 
-    def of_text(self, text: str) -> bytes:
-        if len(self) > self.limit:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.translate(_BLANKS).split(" ")))
+    def of_run(self, run: str) -> bytes:
+        """The ids of a run, which the tokenizer never joins to its neighbours."""
+        found = self.tokenizer.model.tokenize(run if run.isascii() else run.translate(self.letters))
+        self.runs[run] = out = b"".join([t.id.to_bytes(4, "little") for t in found])
+        return out
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts after one another, and the place at which each text begins and the last one ends."""
+        for blank in "\n\t\r":
+            texts = pc.replace_substring(texts, blank, " ")
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        for table in (self, self.runs):
+            if len(table) > self.limit:
+                table.clear()
+        known = [self[w] for w in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        codes = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[codes])
+        place = (np.cumsum(sizes) - sizes)[codes] - (ends - sizes[codes])
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(place, sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.cumsum(np.append(0, pc.list_value_length(words).to_numpy()))
+        return ids, np.append(0, ends)[bounds]
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The tokenizer's word table, kept by a Python worker from one task to the next."""
+    return WordIds(definition)
 
 
 def tokenise(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -70,13 +97,14 @@ def tokenise(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS)
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task = WordIds(definition), TaskContext.get().partitionId()
+        words, task = word_ids(definition), TaskContext.get().partitionId()
         made = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in bounded_slices(batch):
                 rows = []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = words.of_text(text) + end
+                found, bounds = words.of_texts(part.column("text"))
+                for i in range(part.num_rows):
+                    ids = found[bounds[i]:bounds[i + 1]].tobytes() + end
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
                         n = len(own) // 4
