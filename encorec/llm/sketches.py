@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-# One hash in SCALE is retained, and the LEAST smallest ones in any case, so that short texts have a sketch too.
-SCALE = 16
-LEAST = 64
+# One hash in SCALE is retained: about 80 of a text of 2,000 characters.
+SCALE = 4
 _TOP = (1 << 63) - 1
 
 
+def _retained(hashes: Column) -> Column:
+    """The sorted hashes below the threshold; where there are none, the smallest hash alone."""
+    low = F.filter(hashes, lambda h: h < F.lit(_TOP // SCALE))
+    return F.when(F.size(low) > 0, F.sort_array(low)).otherwise(F.slice(F.sort_array(hashes), 1, 1))
+
+
 def add_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the sketch of column ``text`` as a sorted array of longs.
 
@@ -26,36 +31,27 @@ def add_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     last = F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0))
     return (df.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
             .withColumn("_all", F.array_distinct(F.transform(F.sequence(F.lit(0), last), shingle)))
-            .withColumn("_low", F.filter("_all", lambda h: h < F.lit(_TOP // SCALE)))
-            .withColumn(name, F.when(F.size("_low") >= LEAST, F.sort_array("_low"))
-                        .otherwise(F.slice(F.sort_array("_all"), 1, LEAST)))
-            .drop("_words", "_all", "_low"))
+            .withColumn(name, _retained(F.col("_all"))).drop("_words", "_all"))
 
 
-def _joint(a: Column, b: Column) -> Column:
-    """The part of two sketches in which both are complete.
-
-    A sketch longer than LEAST hashes is complete below the threshold; a shorter one holds the
-    whole text; one of exactly LEAST is complete up to its largest hash.
-    """
-    def reach(s: Column) -> Column:
-        return F.when(F.size(s) < LEAST, F.lit(_TOP)).otherwise(F.greatest(F.element_at(s, -1), F.lit(_TOP // SCALE)))
-
-    return F.least(reach(a), reach(b))
+def merge(a: Column, b: Column) -> Column:
+    """The sketch of all shingles of two texts, from their sketches."""
+    return _retained(F.array_union(a, b))
 
 
 def resemblance(a: Column, b: Column) -> Column:
     """Estimated share of common shingles among all shingles of two texts, 0 to 1."""
-    limit = _joint(a, b)
-    return (F.size(F.filter(F.array_intersect(a, b), lambda h: h <= limit))
-            / F.size(F.filter(F.array_union(a, b), lambda h: h <= limit)))
+    return F.size(F.array_intersect(a, b)) / F.size(merge(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles of the first text that the second has, 0 to 1."""
-    limit = _joint(a, b)
-    return F.coalesce(F.size(F.filter(F.array_intersect(a, b), lambda h: h <= limit))
-                      / F.nullif(F.size(F.filter(a, lambda h: h <= limit)), F.lit(0)), F.lit(0.0))
+    """Estimated share of the shingles of the first text that the second has, 0 to 1.
+
+    Null if the first text has no hash below the threshold and the sketches differ: its one hash
+    would be missing from a longer text's sketch in any case.
+    """
+    unknown = (F.get(a, F.lit(0)) >= F.lit(_TOP // SCALE)) & (a != b)
+    return F.when(~unknown, F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def with_next_text(docs: DataFrame, columns: list[str], splits_per_partition: int = 4) -> DataFrame:
