@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,15 @@ def tempered_shares(cells: DataFrame, margin: str, exponent: float) -> DataFrame
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = None, tolerance: float = 5e-3,
-         most_rounds: int = 20) -> DataFrame:
+         most_rounds: int = 20, small: float = 0.01) -> DataFrame:
     """Fit a token weight to every cell so that each margin gets its target share.
 
     ``cells`` holds one row per combination of margin values with its ``tokens``; ``targets``
     maps a margin to a table of its values and ``share``. The weights start at ``keep`` of the
     tokens and are scaled to one margin after the other; no cell gets more than it holds, so
     weight over tokens is a probability. Without ``keep``, the weights add up to the most at
-    which no cell needs more than it holds. Rounds end when no share moves by more than
+    which the cells that need more than they hold have at most ``small`` of the weight. Those cells are
+    taken whole, so that a few tiny ones don't hold back the rest. Rounds end when no share moves by more than
     ``tolerance`` of itself, or after ``most_rounds`` where the targets cannot all be met.
     """
     start_share = 1.0 if keep is None else float(keep)
@@ -49,11 +51,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = N
         if moved is None or moved <= tolerance:
             break
     if keep is None:
-        fullest = fitted.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
-        fitted = fitted.withColumn("weight", F.least(F.col("weight") / F.lit(fullest), F.col("tokens").cast("double")))
+        fitted = fitted.withColumn("weight", F.least(F.col("weight") * F.lit(most_scale(fitted, small)),
+                                                     F.col("tokens").cast("double")))
     return fitted
 
 
+def most_scale(fitted: DataFrame, small: float) -> float:
+    """The largest scale, up to 1, at which the cells that need more than they hold have at most ``small`` of the weight."""
+    enough = F.col("tokens") / F.col("weight")
+    low, total = fitted.agg(F.min(enough), F.sum("weight")).first()
+    if low is None or low >= 1:
+        return 1.0
+    high = 1.0
+    for _ in range(2):
+        steps = np.geomspace(low, high, 64).tolist()
+        lacking = fitted.agg(*[F.sum(F.when(enough < s, F.col("weight"))).alias(f"s{k}") for k, s in enumerate(steps)]).first()
+        k = max(k for k, weight in enumerate(lacking) if (weight or 0) <= small * total)
+        low, high = steps[k], steps[min(k + 1, len(steps) - 1)]
+    return min(1.0, fitted.filter(enough >= low).agg(F.min(enough)).first()[0] or 1.0)
+
+
 def mix_documents(docs: DataFrame, margins: dict[str, Column], exponents: dict[str, float],
                   keep: float | None = None, seed: int = 7) -> DataFrame:
     """Add to every document its token count, sampling probability and whether it is sampled.
