@@ -66,13 +66,14 @@ def _verified(chunk: Column, clashing: list[int]) -> Column:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`exact_dedup` keeps, with all their columns, each once."""
+    """The documents that :func:`exact_dedup` keeps, with all their columns, each once.
+
+    A row is dropped by its doc_id and text, so different texts under one doc_id are judged apart.
+    """
     decided = reliable(exact_dedup(docs))
-    unnamed = F.col("doc_id").isNull()
-    dropped = decided.filter("not kept").select(F.col("doc_id").alias("_id"),
-                                                F.when(unnamed, F.col("text_sha256")).alias("_sha"))
-    own_sha = F.when(docs["doc_id"].isNull(), F.sha2(normalised(docs["text"]), 256))
-    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & own_sha.eqNullSafe(dropped["_sha"]), "left_anti")
+    dropped = decided.filter("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+    own_sha = F.sha2(normalised(docs["text"]), 256)
+    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (own_sha == dropped["_sha"]), "left_anti")
     if decided.filter("kept").groupBy("doc_id", "text_sha256").count().filter("count > 1").isEmpty():
         return left
     return left.withColumn("_sha", F.sha2(normalised(F.col("text")), 256)).dropDuplicates(["doc_id", "_sha"]).drop("_sha")

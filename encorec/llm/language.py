@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encorec.llm.sampling import fold, labelled_sample
+from encorec.llm.sampling import fold, labelled_sample, text_hash
 from encorec.llm.words import WordTable, byte_matrix, map_texts, sum_by_text
 from encorec.session import reliable
 
@@ -144,8 +144,8 @@ def fit_tagger(labelled: DataFrame, per_language: int = 400, most_chars: int = 2
     return ByteTagger(list(words)).fit(chosen, np.array(labels))
 
 
-def identify_languages(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
-    """Per document: doc_id, lang_pred and score, the mean probability of that language over all bytes.
+def identify_languages(docs: DataFrame, tagger: ByteTagger | None, marks: list[str] = []) -> DataFrame:
+    """Per document: doc_id, the columns ``marks``, lang_pred and score, the mean probability of that language over all bytes.
 
     A null text or one without letters is ``und`` with score 0, and so is every text when there
     is no tagger. Repeated rows get equal results; other columns are ignored.
@@ -167,7 +167,7 @@ def identify_languages(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
 
         return score
 
-    return map_texts(docs, ["doc_id"], "lang_pred string, score double", make)
+    return map_texts(docs, ["doc_id", *marks], "lang_pred string, score double", make)
 
 
 def language_report(docs: DataFrame) -> DataFrame:
@@ -184,12 +184,15 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, with all their columns.
 
     Texts without letters go, and those of no clear language. Without labelled texts, and for
-    rows without doc_id, only the first rule holds.
+    rows without doc_id, only the first rule holds. A row goes by its doc_id and text, so different
+    texts under one doc_id are judged apart.
     """
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     tagger = fit_tagger(docs)
     if tagger is None:
         return lettered
-    unclear = reliable(identify_languages(docs, tagger).filter((F.col("score") < LEAST_SCORE) & F.col("doc_id").isNotNull())
-                       .select(F.col("doc_id").alias("_id")))
-    return lettered.join(unclear, lettered["doc_id"] == unclear["_id"], "left_anti")
+    named = docs.select("doc_id", "text", text_hash().alias("_text"))
+    unclear = reliable(identify_languages(named, tagger, ["_text"])
+                       .filter((F.col("score") < LEAST_SCORE) & F.col("doc_id").isNotNull())
+                       .select(F.col("doc_id").alias("_id"), "_text"))
+    return lettered.join(unclear, (lettered["doc_id"] == unclear["_id"]) & (text_hash() == unclear["_text"]), "left_anti")

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encorec.llm.sampling import text_hash
 from encorec.llm.words import map_texts
 from encorec.operators.relational import broadcast_if_small
 from encorec.session import reliable, scratch_path
@@ -133,8 +134,8 @@ def digests(words: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], list[np
     return keys, list(band.view(np.int64)), bags
 
 
-def sign(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, key (a digest of its words), bands, and parts, its bag as 32-bit hashes."""
+def sign(docs: DataFrame, marks: list[str] = []) -> DataFrame:
+    """Per document: doc_id, the columns ``marks``, key (a digest of its words), bands, and parts, its bag as 32-bit hashes."""
     def make() -> Callable[[list[str]], list]:
         def score(texts: list[str]) -> list:
             words, bounds = word_hashes(texts)
@@ -145,7 +146,7 @@ def sign(docs: DataFrame) -> DataFrame:
 
         return score
 
-    return map_texts(docs, ["doc_id"], "key binary, bands array<long>, parts binary", make)
+    return map_texts(docs, ["doc_id", *marks], "key binary, bands array<long>, parts binary", make)
 
 
 def overlapping(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -281,8 +282,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     the amount of white space do not matter. Null and empty texts are one class. A row without
     doc_id joins its class but is kept only if no row in it has one. Other columns are ignored.
     """
+    return _grouped(docs, []).select("doc_id", "class_id", "class_size", "kept")
+
+
+def _grouped(docs: DataFrame, marks: list[str]) -> DataFrame:
+    """:func:`near_groups` with the columns ``marks`` of each document."""
     path = scratch_path(docs.sparkSession, "signatures")
-    sign(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    sign(docs, marks).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     signed = docs.sparkSession.read.parquet(path)
 
     texts = signed.groupBy("key").agg(F.min("row").alias("node"))
@@ -296,15 +302,20 @@ def near_groups(docs: DataFrame) -> DataFrame:
     roots = components(central_links(members, bags))
     joined = components(crossing_links(members, roots, bags)).withColumnsRenamed({"node": "part", "root": "whole"})
 
-    placed = (signed.select("doc_id", "key").join(texts, "key").join(roots, "node", "left")
+    placed = (signed.select("doc_id", *marks, "key").join(texts, "key").join(roots, "node", "left")
               .withColumn("part", F.coalesce("root", "node")).join(joined, "part", "left")
-              .select("doc_id", F.coalesce("whole", "part").alias("root")))
+              .select("doc_id", *marks, F.coalesce("whole", "part").alias("root")))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return (placed.join(classes, "root")
-            .select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
+            .select("doc_id", *marks, "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`near_groups` keeps, with all their columns. Rows without doc_id stay."""
-    dropped = reliable(near_groups(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+    """The documents that :func:`near_groups` keeps, with all their columns. Rows without doc_id stay.
+
+    A row is dropped by its doc_id and text, so different texts under one doc_id are judged apart.
+    """
+    named = docs.select("doc_id", "text", text_hash().alias("_text"))
+    dropped = reliable(_grouped(named, ["_text"]).filter("not kept and doc_id is not null")
+                       .select(F.col("doc_id").alias("_id"), "_text"))
+    return docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (text_hash() == dropped["_text"]), "left_anti")
