@@ -222,7 +222,7 @@ def _recommendations(pairs: DataFrame, items: DataFrame, queries: DataFrame | No
 def overview_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every movie, the ten most similar other movies by overview TF-IDF cosine."""
     movies = _movies(spark, base_dir)
-    pairs = sim.both_ways(sim.pair_scores(overview_tfidf(movies), "movie_id"))
+    pairs = sim.nearest_by_blocks(overview_tfidf(movies), "movie_id", NEIGHBOURS)
     return _recommendations(pairs, movies.select("movie_id"))
 
 
@@ -230,7 +230,7 @@ def metadata_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every movie with credits, the ten most similar others by metadata term cosine."""
     vectors = metadata_unit_vectors(spark, base_dir)
     items = _parsed_metadata(spark, base_dir).select("movie_id")
-    pairs = sim.both_ways(sim.pair_scores(vectors, "movie_id"))
+    pairs = sim.nearest_by_blocks(vectors, "movie_id", NEIGHBOURS)
     return _recommendations(pairs, items)
 
 

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,3 +178,19 @@ def test_metadata_lookup_agrees_with_all_movie_lists(spark, sf_dir):
         mid = index.loc[title, "movie_id"]
         want = every[every.movie_id == mid].sort_values("rank")
         assert list(g.sort_values("rank").similar_movie_id) == list(want.similar_movie_id)
+
+
+def test_neighbours_by_blocks_equal_all_pairs(spark, monkeypatch):
+    # small whole weights make many ties; 90 documents in blocks of about 10
+    monkeypatch.setattr(sim, "BLOCK_DOCS", 10)
+    dense = np.random.default_rng(4).integers(0, 3, (90, 12)) * (np.arange(12) % 3 > 0)
+    rows = [(1000 - 7 * int(d), f"t{t}", float(dense[d, t])) for d, t in zip(*np.nonzero(dense))]
+    vectors = spark.createDataFrame(rows, "id long, term string, weight double")
+    found = sim.nearest_by_blocks(vectors, "id", 5)
+    got = {(r.a, r["rank"]): (r.b, r.score) for r in
+           sim.top_neighbours(found, vectors.select("id"), "id", 5).collect()}
+    scores, ids = dense @ dense.T, 1000 - 7 * np.arange(90)
+    for d in np.flatnonzero(dense.any(1)):
+        others = sorted((-scores[d, o], ids[o]) for o in np.flatnonzero(dense.any(1)) if o != d)[:5]
+        assert [got[ids[d], n + 1] for n in range(5)] == [(o, -s) for s, o in others]
+    assert sim.nearest_by_blocks(vectors.limit(0), "id", 5).count() == 0
