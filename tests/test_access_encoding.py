@@ -151,3 +151,10 @@ def test_oof_and_expanding_match_brute_force(spark, sf_dir):
             sums[v] = sums.get(v, 0) + y
             counts[v] = counts.get(v, 0) + 1
         assert (abs(e.encoded.values - pd.Series(want).values) < 1e-9).all()
+
+
+@pytest.mark.parametrize("encode", [ae.oof_target_encode])
+def test_requests_are_placed_without_a_join_on_their_ids(spark, sf_dir, encode):
+    plan = encode(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not any("request_id" in line for line in joins)
