@@ -153,7 +153,7 @@ def test_oof_and_expanding_match_brute_force(spark, sf_dir):
         assert (abs(e.encoded.values - pd.Series(want).values) < 1e-9).all()
 
 
-@pytest.mark.parametrize("encode", [ae.oof_target_encode])
+@pytest.mark.parametrize("encode", [ae.oof_target_encode, ae.expanding_mean_encode])
 def test_requests_are_placed_without_a_join_on_their_ids(spark, sf_dir, encode):
     plan = encode(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
