@@ -91,3 +91,15 @@ def test_stream_scoring_equals_batch_and_survives_rerun(spark, small_dir, tmp_pa
     test = load_requests(spark, small_dir).filter("split = 'test'").withColumnRenamed("request_id", "id")
     batch = md.forest_probability(am.ft_features(test, freq, stats, prior), model, ["id"], "p").collect()
     assert all(abs(first[r.id] - r.p) < 1e-12 for r in batch)
+
+
+def test_wide_feature_tables_are_not_stored_before_they_are_saved(spark, small_dir, monkeypatch):
+    from encorec.plans import access_jobs as aj
+
+    stored = []
+    monkeypatch.setattr(aj, "reliable", lambda df: stored.append(df.columns) or df)
+    monkeypatch.setattr(aj, "label_free_features", lambda both, choice: both.selectExpr(
+        "request_id", "split", "array(float(0)) AS features"))
+    first, second = aj.build_feature_sets(spark, small_dir)
+    assert stored and not any("features" in columns for columns in stored)
+    assert set(first.columns) == set(second.columns) == {"request_id", "split", "action", "features"}
