@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from encorec.operators import encoders as enc
 from encorec.operators import ranking
 from encorec.operators.evaluation import roc_auc
+from encorec.operators.relational import broadcast_if_small
 from encorec.plans import access_encoding as ae
 from tests.oracle import assert_same
 
@@ -158,3 +159,9 @@ def test_requests_are_placed_without_a_join_on_their_ids(spark, sf_dir, encode):
     plan = encode(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert joins and not any("request_id" in line for line in joins)
+
+
+def test_sides_of_half_a_million_rows_do_not_pass_through_the_driver(spark):
+    for n, broadcast in ((1000, True), (500_000, False)):
+        plan = broadcast_if_small(spark.range(5), known_rows=n)._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan) == broadcast
