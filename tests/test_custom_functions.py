@@ -156,3 +156,9 @@ def test_a_folder_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(Exception):
         replace_folder(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("int").alias("id")), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [10, 11]
+
+
+def test_counts_join_all_rows_of_a_frequent_value_without_sorting_them(spark, sf_dir):
+    rows = ae.load_requests(spark, sf_dir).select("split", "request_id", *ae.ACCESS_FEATURES)
+    plan = ae.resources_per_value(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
