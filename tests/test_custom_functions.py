@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from encorec.functions.text import tokens
 from encorec.operators import encoders as enc
+from encorec.operators import factorization as mf
 from encorec.plans import access_encoding as ae
 from encorec.plans import movie_text as mt
 from encorec.plans import ratings_jobs as rj
@@ -162,3 +163,14 @@ def test_counts_join_all_rows_of_a_frequent_value_without_sorting_them(spark, sf
     rows = ae.load_requests(spark, sf_dir).select("split", "request_id", *ae.ACCESS_FEATURES)
     plan = ae.resources_per_value(rows)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_factors_are_saved_in_the_precision_they_were_fitted_in(spark, tmp_path):
+    users = spark.createDataFrame([(1, 0.1, [0.5, 0.25])], "user_id long, bias double, factors array<double>")
+    movies = spark.createDataFrame([(2, 0.2, [1.5, -2.0])], "movie_id long, bias double, factors array<double>")
+    path = str(tmp_path / "model")
+    rj.save_model(mf.FactorModel(3.0, users, movies, 2), path)
+    assert read_published(spark, f"{path}/factors").schema["factors"].dataType.simpleString() == "array<float>"
+    loaded = rj.load_model(spark, path)
+    assert loaded.users.collect() == users.collect() and loaded.users.schema["factors"] == users.schema["factors"]
+    assert loaded.movies.collect() == movies.collect()
